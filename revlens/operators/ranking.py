@@ -33,16 +33,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder; global numbering checkpoints its input")
 
 
-def ordered_index(df: DataFrame, order_cols: list, index_col: str = "row_index") -> DataFrame:
-    """Add a dense 1-based ``index_col`` following ``order_cols``, which must be a total order."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
+def sorted_layout(df: DataFrame, order_cols: list) -> DataFrame:
+    """``df`` sorted by ``order_cols`` across partitions, checkpointed, tagged with
+    ``_part`` (partition number, in sort order) and ``_pos`` (0-based position inside it)."""
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = df.orderBy(*order_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    tagged = tagged.select(
+    return tagged.select(
         "*",
         F.shiftright(F.col("_mid"), _POS_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
     ).drop("_mid")
+
+
+def ordered_index(df: DataFrame, order_cols: list, index_col: str = "row_index") -> DataFrame:
+    """Add a dense 1-based ``index_col`` following ``order_cols``, which must be a total order."""
+    tagged = sorted_layout(df, order_cols)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.
@@ -51,6 +56,34 @@ def ordered_index(df: DataFrame, order_cols: list, index_col: str = "row_index")
     return out.withColumn(index_col, F.col("_off") + F.col("_pos") + 1).drop("_part", "_pos", "_off")
 
 
+def prefix_before(df: DataFrame, order_cols: list, value_col: str, out_col: str, how: str = "sum") -> DataFrame:
+    """Add ``out_col``: the sum (or max) of ``value_col`` over rows strictly earlier in
+    ``order_cols`` order, which must be a total order.
+
+    The totals of every earlier partition (one row per partition, broadcast) are combined
+    with a running total inside the partition, so no task ever holds more than its own
+    partition.
+    """
+    agg = F.sum if how == "sum" else F.max
+    tagged = sorted_layout(df, order_cols)
+    part_tot = tagged.groupBy("_part").agg(agg(value_col).alias("_ptot"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = part_tot.select("_part", agg("_ptot").over(before).alias("_prev_parts"))
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    running = agg(value_col).over(inside)
+    if how == "sum":
+        combined = F.coalesce(F.col("_prev_parts"), F.lit(0)) + F.coalesce(running, F.lit(0))
+    else:
+        combined = F.greatest(F.col("_prev_parts"), running)
+    out = tagged.join(F.broadcast(prefix), "_part").withColumn(out_col, combined)
+    return out.drop("_part", "_pos", "_prev_parts")
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among rows with a smaller (unique) ``order_col``."""
+    return prefix_before(df, [order_col], value_col, out_col, how="max")
+
+
 def ntile_counts(df: DataFrame, order_cols: list, n: int, tile_col: str = "tile") -> DataFrame:
     """Assign tiles 1..n of equal size along ``order_cols``; the first ``N mod n`` tiles get one extra row."""
     indexed = ordered_index(df, order_cols, "_idx")
@@ -59,5 +92,7 @@ def ntile_counts(df: DataFrame, order_cols: list, n: int, tile_col: str = "tile"
     r = (total - q * n).cast("bigint")
     idx = F.col("_idx")
     big = r * (q + 1)
-    tile = F.when(idx <= big, F.floor((idx - 1) / (q + 1)) + 1).otherwise(r + F.floor((idx - big - 1) / q) + 1)
+    tile = F.when(idx <= big, F.floor((idx - 1) / (q + 1)) + 1).otherwise(
+        r + F.floor(F.try_divide(idx - big - 1, q)) + 1
+    )
     return indexed.withColumn(tile_col, tile.cast("int")).drop("_idx")
