@@ -8,6 +8,7 @@ Outputs are overwritten, so a rerun on the same input gives the same rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,19 @@ from .churn_model import ChurnRun
 from .tables import DomainTables
 
 
-def output_root(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
-    """``output_dir`` if given, else ``<warehouse dir>/revlens/<job>``."""
+def output_root(spark: SparkSession, job: str, output_dir: str | None = None, source_dir: str | None = None) -> str:
+    """``output_dir`` if given, else ``<warehouse dir>/revlens/<job>-<source key>``.
+
+    The key is derived from the source folder, so two data sets never share outputs or
+    streaming progress, while a rerun on the same source finds its own.
+    """
     if output_dir:
         return output_dir
     base = spark.conf.get("spark.sql.warehouse.dir")
     if base.startswith("file:"):
         base = base[len("file:"):]
-    return os.path.join(base, "revlens", job)
+    key = hashlib.sha1(os.path.abspath(source_dir or "").encode("utf-8")).hexdigest()[:12]
+    return os.path.join(base, "revlens", f"{job}-{key}")
 
 
 # ---------------------------------------------------------------- cleaning job
@@ -58,7 +64,7 @@ def ingest_clean_tables(spark: SparkSession, source_dir: str, output_dir: str |
     written, which cuts lineage between stages (a lost executor recomputes one stage,
     not the whole chain). Returns ``table_name, rows_out`` read back from the output.
     """
-    out = output_root(spark, "clean_tables", output_dir)
+    out = output_root(spark, "clean_tables", output_dir, source_dir)
     t = DomainTables(spark, source_dir)
     raw = t.raw
 
@@ -158,7 +164,7 @@ def report_set(spark: SparkSession, source_dir: str, run: ChurnRun | None = None
 
 def export_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every report and model output as headed CSV datasets; returns rows per dataset."""
-    out = output_root(spark, "reports", output_dir)
+    out = output_root(spark, "reports", output_dir, source_dir)
     return sinks.export_reports(spark, report_set(spark, source_dir), out)
 
 
@@ -176,7 +182,7 @@ def churn_model_run(spark: SparkSession, source_dir: str, output_dir: str | None
             "account_id", "account_name", "plan_tier", "industry", "current_mrr", "churn_flag", "churn_probability",
             F.lit(None).cast("string").alias("risk_tier"), F.lit(None).cast("double").alias("mrr_at_risk"),
         )
-    out = output_root(spark, "churn_model", output_dir)
+    out = output_root(spark, "churn_model", output_dir, source_dir)
     scored = run.risk_table()
     sinks.export_reports(spark, {"risk_scores_all": scored, "model_summary": run.summary(), "model_auc": run.auc()}, out)
     return spark.read.option("header", True).schema(
@@ -208,7 +214,7 @@ def _event_source(source_dir: str) -> str:
 
 def product_event_stream_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the event feed into the event table (once per event id) and return the table."""
-    out = output_root(spark, "event_ingest", output_dir)
+    out = output_root(spark, "event_ingest", output_dir, source_dir)
     table = os.path.join(out, "events")
     streams.ingest_event_stream(
         spark, _event_source(source_dir), table, os.path.join(out, "quarantine"), os.path.join(out, "checkpoint")
@@ -218,7 +224,7 @@ def product_event_stream_ingest(spark: SparkSession, source_dir: str, output_dir
 
 def streaming_daily_activity(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the event feed into the maintained daily activity table and return it."""
-    out = output_root(spark, "daily_activity", output_dir)
+    out = output_root(spark, "daily_activity", output_dir, source_dir)
     streams.daily_activity_stream(spark, _event_source(source_dir), out)
     return streams.read_daily_activity(spark, out)
 
@@ -231,7 +237,7 @@ def analytics_batch_run(spark: SparkSession, source_dir: str, output_dir: str |
 
     Returns one row per written output with its row count.
     """
-    out = output_root(spark, "batch_run", output_dir)
+    out = output_root(spark, "batch_run", output_dir, source_dir)
     ingested = ingest_clean_tables(spark, source_dir, os.path.join(out, "clean_tables"))
     checks = jobs.sql_quality_checks(spark, source_dir)
     checks.write.mode("overwrite").option("header", True).csv(os.path.join(out, "quality_checks"))
