@@ -1,7 +1,9 @@
 """Column helpers for raw text cells: trimming, null tokens and title case.
 
-All helpers return JVM-side expressions, so they stay inside whole-stage
-code generation and never ship rows to Python.
+Each rule exists as a SQL expression builder (``*_sql``, taking a column name) and as a
+Column function. Cleaning applies whole stages with one ``selectExpr`` built from the
+SQL forms, which keeps plan construction cheap however many columns a table has. All
+expressions are JVM-side and stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,31 +15,43 @@ from pyspark.sql import functions as F
 # 'NULL', 'NA' and 'N/A' are kept as text on purpose.
 NULL_TOKENS = ("", "nan", "NaN", "None")
 
-# Leading or trailing Unicode white space (tabs, no-break and ideographic spaces included).
-_EDGE_WS = r"(?U)^\s+|\s+$"
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
-def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_WS, "")
 
+def strip_unicode_sql(c: str) -> str:
+    """Remove leading and trailing Unicode white space (tabs, no-break and ideographic spaces included)."""
+    return rf"regexp_replace({quote(c)}, r'(?U)^\s+|\s+$', '')"
 
-def clean_cell(c: Column) -> Column:
+
+def clean_cell_sql(c: str) -> str:
     """Trim a raw cell and turn the null tokens into SQL NULL."""
-    t = strip_unicode(c)
-    return F.when(~t.isin(*NULL_TOKENS), t)
+    t = strip_unicode_sql(c)
+    tokens = ", ".join(f"'{x}'" for x in NULL_TOKENS)
+    return f"CASE WHEN {t} IN ({tokens}) THEN NULL ELSE {t} END"
 
 
-def title_case(c: Column) -> Column:
+def title_case_sql(c: str) -> str:
     """Upper-case every letter that follows a non-letter (or starts the text), lower-case the rest.
 
     ``'dev-tools b2b'`` becomes ``'Dev-Tools B2B'``; Spark's ``initcap`` would give ``'Dev-tools B2b'``.
     The text is split just after each non-letter, so every piece starts with the letter that
     must be capitalised.
     """
-    pieces = F.split(F.lower(c), r"(?<=\P{L})", -1)
-    fixed = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
-    return F.when(c.isNotNull(), F.array_join(fixed, ""))
+    return (
+        rf"array_join(transform(split(lower({quote(c)}), r'(?<=\P{{L}})', -1), "
+        r"p -> concat(upper(substring(p, 1, 1)), substring(p, 2))), '')"
+    )
+
+
+def clean_cell(c: str) -> Column:
+    return F.expr(clean_cell_sql(c))
+
+
+def title_case(c: str) -> Column:
+    return F.expr(title_case_sql(c))
 
 
 def normalize_column_name(name: str) -> str:

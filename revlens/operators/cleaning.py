@@ -26,20 +26,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.coerce import (
-    to_date_strict,
-    to_decimal,
-    to_flag,
-    to_timestamp_ntz_strict,
-    to_whole,
-    to_wide_decimal,
+    to_date_strict_sql,
+    to_decimal_sql,
+    to_flag_sql,
+    to_timestamp_ntz_strict_sql,
+    to_whole_sql,
+    to_wide_decimal_sql,
 )
-from ..functions.text import clean_cell, title_case
+from ..functions.text import clean_cell_sql, quote, title_case_sql
 from ..schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, TableSpec
 
 
 def normalize_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Trim every business cell and turn the null tokens into NULL; ``line_no`` is untouched."""
-    return raw.select(*[clean_cell(F.col(c)).alias(c) for c in spec.columns], "line_no")
+    return raw.selectExpr(*[f"{clean_cell_sql(c)} AS {quote(c)}" for c in spec.columns], "line_no")
 
 
 def drop_header_rows(df: DataFrame, key: str) -> DataFrame:
@@ -55,7 +55,7 @@ def keep_first_per_key(df: DataFrame, key: str) -> DataFrame:
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(first)
-        .select(key, *[F.col(f"_first.{c}").alias(c) for c in others])
+        .selectExpr(quote(key), *[f"_first.{quote(c)} AS {quote(c)}" for c in others])
         .select(*df.columns)
     )
 
@@ -69,80 +69,88 @@ def dedup_export(raw: DataFrame, spec: TableSpec) -> DataFrame:
 # ---------------------------------------------------------------- typing rules per table
 
 
-def _title_or_unknown(c: str) -> Column:
-    return F.coalesce(title_case(F.col(c)), F.lit("Unknown")).alias(c)
+def _title_or_unknown(c: str) -> str:
+    return f"coalesce({title_case_sql(c)}, 'Unknown') AS {c}"
+
+
+def _as(expr: str, c: str) -> str:
+    return f"{expr} AS {c}"
+
+
+def _flag(c: str) -> str:
+    return _as(to_flag_sql(c), c)
 
 
 def type_accounts(df: DataFrame) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         "account_id",
         "account_name",
         _title_or_unknown("industry"),
-        F.coalesce(F.col("country"), F.lit("Unknown")).alias("country"),
-        to_date_strict(F.col("signup_date")).alias("signup_date"),
+        "coalesce(country, 'Unknown') AS country",
+        _as(to_date_strict_sql("signup_date"), "signup_date"),
         _title_or_unknown("referral_source"),
         _title_or_unknown("plan_tier"),
-        to_whole(F.col("seats")).alias("seats"),
-        to_flag(F.col("is_trial")).alias("is_trial"),
-        to_flag(F.col("churn_flag")).alias("churn_flag"),
+        _as(to_whole_sql("seats"), "seats"),
+        _flag("is_trial"),
+        _flag("churn_flag"),
         "line_no",
     )
 
 
 def type_subscriptions(df: DataFrame) -> DataFrame:
     """Typed subscriptions, before repairs (``mrr_amount`` may be negative, ends may precede starts)."""
-    return df.select(
+    return df.selectExpr(
         "subscription_id",
         "account_id",
-        to_date_strict(F.col("start_date")).alias("start_date"),
-        to_date_strict(F.col("end_date")).alias("end_date"),
+        _as(to_date_strict_sql("start_date"), "start_date"),
+        _as(to_date_strict_sql("end_date"), "end_date"),
         _title_or_unknown("plan_tier"),
-        to_whole(F.col("seats")).alias("seats"),
-        to_decimal(F.col("mrr_amount"), 12, 2).alias("mrr_amount"),
-        to_decimal(F.col("arr_amount"), 12, 2).alias("arr_amount"),
-        *[to_flag(F.col(c)).alias(c) for c in ("is_trial", "upgrade_flag", "downgrade_flag", "churn_flag")],
+        _as(to_whole_sql("seats"), "seats"),
+        _as(to_decimal_sql("mrr_amount", 12, 2), "mrr_amount"),
+        _as(to_decimal_sql("arr_amount", 12, 2), "arr_amount"),
+        *[_flag(c) for c in ("is_trial", "upgrade_flag", "downgrade_flag", "churn_flag")],
         "billing_frequency",
-        to_flag(F.col("auto_renew_flag")).alias("auto_renew_flag"),
+        _flag("auto_renew_flag"),
         "line_no",
     )
 
 
 def type_feature_usage(df: DataFrame) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         "usage_id",
         "subscription_id",
-        to_date_strict(F.col("usage_date")).alias("usage_date"),
+        _as(to_date_strict_sql("usage_date"), "usage_date"),
         "feature_name",
-        *[to_whole(F.col(c)).alias(c) for c in ("usage_count", "usage_duration_secs", "error_count")],
-        to_flag(F.col("is_beta_feature")).alias("is_beta_feature"),
+        *[_as(to_whole_sql(c), c) for c in ("usage_count", "usage_duration_secs", "error_count")],
+        _flag("is_beta_feature"),
         "line_no",
     )
 
 
 def type_support_tickets(df: DataFrame) -> DataFrame:
     """Typed tickets, before repairs; ``satisfaction_score`` is kept wide for the range check."""
-    return df.select(
+    return df.selectExpr(
         "ticket_id",
         "account_id",
-        to_timestamp_ntz_strict(F.col("submitted_at")).alias("submitted_at"),
-        to_timestamp_ntz_strict(F.col("closed_at")).alias("closed_at"),
-        to_decimal(F.col("resolution_time_hours"), 10, 2).alias("resolution_time_hours"),
+        _as(to_timestamp_ntz_strict_sql("submitted_at"), "submitted_at"),
+        _as(to_timestamp_ntz_strict_sql("closed_at"), "closed_at"),
+        _as(to_decimal_sql("resolution_time_hours", 10, 2), "resolution_time_hours"),
         _title_or_unknown("priority"),
-        to_decimal(F.col("first_response_time_minutes"), 10, 2).alias("first_response_time_minutes"),
-        to_wide_decimal(F.col("satisfaction_score")).alias("satisfaction_score"),
-        to_flag(F.col("escalation_flag")).alias("escalation_flag"),
+        _as(to_decimal_sql("first_response_time_minutes", 10, 2), "first_response_time_minutes"),
+        _as(to_wide_decimal_sql("satisfaction_score"), "satisfaction_score"),
+        _flag("escalation_flag"),
         "line_no",
     )
 
 
 def type_churn_events(df: DataFrame) -> DataFrame:
-    return df.select(
+    return df.selectExpr(
         "churn_event_id",
         "account_id",
-        to_date_strict(F.col("churn_date")).alias("churn_date"),
-        F.lower(F.coalesce(F.col("reason_code"), F.lit("unknown"))).alias("reason_code"),
-        to_decimal(F.col("refund_amount_usd"), 12, 2).alias("refund_amount_usd"),
-        *[to_flag(F.col(c)).alias(c) for c in ("preceding_upgrade_flag", "preceding_downgrade_flag", "is_reactivation")],
+        _as(to_date_strict_sql("churn_date"), "churn_date"),
+        "lower(coalesce(reason_code, 'unknown')) AS reason_code",
+        _as(to_decimal_sql("refund_amount_usd", 12, 2), "refund_amount_usd"),
+        *[_flag(c) for c in ("preceding_upgrade_flag", "preceding_downgrade_flag", "is_reactivation")],
         "feedback_text",
         "line_no",
     )
@@ -161,7 +169,7 @@ def repair_subscriptions(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "end_date": F.when(~reversed_interval("start_date", "end_date"), F.col("end_date")),
-            "mrr_amount": F.when(~(F.col("mrr_amount") < 0) | F.col("mrr_amount").isNull(), F.col("mrr_amount")),
+            "mrr_amount": F.when(~(F.col("mrr_amount") < 0), F.col("mrr_amount")),
         }
     )
 

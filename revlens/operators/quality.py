@@ -6,6 +6,7 @@ materialises a table of offending rows; each check reduces to one small row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,12 +35,6 @@ _TYPERS = {
 }
 
 
-def _row(table: str, issue: str, count: Column | DataFrame, name_cols=("table_name", "issue", "count")) -> DataFrame:
-    """A one-row frame (table, issue, count) from a one-row aggregate frame with column ``n``."""
-    t, i, c = name_cols
-    return count.select(F.lit(table).alias(t), F.lit(issue).alias(i), F.col("n").cast("bigint").alias(c))
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -47,11 +42,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # ---------------------------------------------------------------- issue log
 
 
-def dedup_issue_counts(raw: DataFrame, spec: TableSpec) -> list[DataFrame]:
-    """Counts of header echoes, exact repeats, repeated keys and missing keys, in cleaning order.
+_DEDUP_ISSUES = (
+    ("duplicate header rows removed", "header"),
+    ("exact duplicate rows removed", "exact"),
+    ("duplicate key removed", "dup_key"),
+    ("missing key removed", "null_key"),
+)
+
+
+def dedup_issue_counts(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row: header echoes, exact repeats, repeated keys and missing keys, in cleaning order.
 
     Two small aggregations: rows per distinct row (NULL equals NULL), then distinct rows
-    per key (all NULL keys forming one group).
+    per key (all NULL keys forming one group), reduced to a single row of counts.
     """
     key = spec.key
     norm = normalize_cells(raw, spec)
@@ -66,25 +69,32 @@ def dedup_issue_counts(raw: DataFrame, spec: TableSpec) -> list[DataFrame]:
         F.count_if(body).alias("keys"),
         F.count_if(F.col(key).isNull()).alias("null_key"),
     )
-    return [
-        totals.select(F.col("header").alias("n")).transform(lambda d: _row(spec.name, "duplicate header rows removed", d)),
-        totals.select((F.col("rows") - F.col("distinct_rows")).alias("n")).transform(
-            lambda d: _row(spec.name, "exact duplicate rows removed", d)
-        ),
-        totals.select((F.col("distinct_rows") - F.col("keys")).alias("n")).transform(
-            lambda d: _row(spec.name, "duplicate key removed", d)
-        ),
-        totals.select(F.col("null_key").alias("n")).transform(lambda d: _row(spec.name, "missing key removed", d)),
-    ]
+    return totals.select(
+        F.coalesce(F.col("header"), F.lit(0)).alias("header"),
+        F.coalesce(F.col("rows") - F.col("distinct_rows"), F.lit(0)).alias("exact"),
+        F.coalesce(F.col("distinct_rows") - F.col("keys"), F.lit(0)).alias("dup_key"),
+        "null_key",
+    )
 
 
 def _count_if(df: DataFrame, cond: Column) -> DataFrame:
     return df.agg(F.count_if(cond).alias("n"))
 
 
-def _orphans(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
-    keys = parent.select(F.col(pk).alias(fk))
-    return child.join(keys, fk, "left_anti").agg(F.count(F.lit(1)).alias("n"))
+def _with_parent_flag(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
+    """Child rows with ``_orphan``: true when the key is missing from the parent (a left join on distinct keys)."""
+    keys = parent.select(F.col(pk).alias(fk)).withColumn("_known", F.lit(True))
+    return child.join(keys, fk, "left").withColumn("_orphan", F.col("_known").isNull())
+
+
+def _long(table: str, wide: DataFrame, issues) -> DataFrame:
+    """Unpivot one row of counts into (table_name, issue, count) rows."""
+    cols = [F.col(c).cast("bigint").alias(issue) for issue, c in issues]
+    return (
+        wide.select(*cols)
+        .unpivot([], [issue for issue, _ in issues], "issue", "count")
+        .select(F.lit(table).alias("table_name"), "issue", "count")
+    )
 
 
 def flagged_no_event(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
@@ -108,26 +118,48 @@ def event_with_flag(accounts: DataFrame, churn_events: DataFrame, include_null:
     )
 
 
-def issue_log(raw: dict[str, DataFrame], clean: CleanTables) -> DataFrame:
-    """Rows affected by each cleaning rule per table, plus the two churn audits; zero counts omitted."""
-    frames: list[DataFrame] = []
-    for name in ("accounts", "subscriptions", "feature_usage", "support_tickets", "churn_events"):
-        frames += dedup_issue_counts(raw[name], SPEC_BY_NAME[name])
-    sub_t, fu_t, st_t = clean.subscriptions_typed, clean.feature_usage_typed, clean.support_tickets_typed
-    frames += [
-        _row("subscriptions", "end_date before start_date (set to NULL)", _count_if(sub_t, reversed_interval("start_date", "end_date"))),
-        _row("subscriptions", "negative MRR (set to NULL)", _count_if(sub_t, F.col("mrr_amount") < 0)),
-        _row("feature_usage", "negative usage_count (set to NULL)", _count_if(fu_t, F.col("usage_count") < 0)),
-        _row("support_tickets", "closed before submitted (set to NULL)", _count_if(st_t, reversed_interval("submitted_at", "closed_at"))),
-        _row("support_tickets", "CSAT outside 1-5 (set to NULL)", _count_if(st_t, csat_out_of_range())),
-        _row("subscriptions", "orphan removed", _orphans(sub_t, clean.accounts, "account_id", "account_id")),
-        _row("feature_usage", "orphan removed", _orphans(fu_t, clean.subscriptions, "subscription_id", "subscription_id")),
-        _row("support_tickets", "orphan removed", _orphans(st_t, clean.accounts, "account_id", "account_id")),
-        _row("churn_events", "orphan removed", _orphans(clean.churn_events_typed, clean.accounts, "account_id", "account_id")),
-        _row("accounts", "flagged churned but no churn event", flagged_no_event(clean.accounts, clean.churn_events)),
-        _row("accounts", "churn event but flag = 0", event_with_flag(clean.accounts, clean.churn_events, include_null=True)),
+def issue_log(raw: Mapping[str, DataFrame], clean: CleanTables) -> DataFrame:
+    """Rows affected by each cleaning rule per table, plus the two churn audits; zero counts omitted.
+
+    Each table contributes one aggregate row (deduplication counts, repairs and orphans
+    counted in a single pass over its typed rows), unpivoted into issue rows.
+    """
+    def dedup(name: str) -> DataFrame:
+        return dedup_issue_counts(raw[name], SPEC_BY_NAME[name])
+
+    sub = _with_parent_flag(clean.subscriptions_typed, clean.accounts, "account_id", "account_id").agg(
+        F.count_if(reversed_interval("start_date", "end_date")).alias("rev"),
+        F.count_if(F.col("mrr_amount") < 0).alias("neg"),
+        F.count_if("_orphan").alias("orphan"),
+    )
+    fu = _with_parent_flag(clean.feature_usage_typed, clean.subscriptions, "subscription_id", "subscription_id").agg(
+        F.count_if(F.col("usage_count") < 0).alias("neg"), F.count_if("_orphan").alias("orphan")
+    )
+    st = _with_parent_flag(clean.support_tickets_typed, clean.accounts, "account_id", "account_id").agg(
+        F.count_if(reversed_interval("submitted_at", "closed_at")).alias("rev"),
+        F.count_if(csat_out_of_range()).alias("csat"),
+        F.count_if("_orphan").alias("orphan"),
+    )
+    ce = _with_parent_flag(clean.churn_events_typed, clean.accounts, "account_id", "account_id").agg(
+        F.count_if("_orphan").alias("orphan")
+    )
+    audits = flagged_no_event(clean.accounts, clean.churn_events).select(F.col("n").alias("flagged")).crossJoin(
+        event_with_flag(clean.accounts, clean.churn_events, include_null=True).select(F.col("n").alias("unflagged"))
+    )
+    parts = [
+        _long("accounts", dedup("accounts").crossJoin(audits), _DEDUP_ISSUES + (
+            ("flagged churned but no churn event", "flagged"), ("churn event but flag = 0", "unflagged"))),
+        _long("subscriptions", dedup("subscriptions").crossJoin(sub), _DEDUP_ISSUES + (
+            ("end_date before start_date (set to NULL)", "rev"), ("negative MRR (set to NULL)", "neg"),
+            ("orphan removed", "orphan"))),
+        _long("feature_usage", dedup("feature_usage").crossJoin(fu), _DEDUP_ISSUES + (
+            ("negative usage_count (set to NULL)", "neg"), ("orphan removed", "orphan"))),
+        _long("support_tickets", dedup("support_tickets").crossJoin(st), _DEDUP_ISSUES + (
+            ("closed before submitted (set to NULL)", "rev"), ("CSAT outside 1-5 (set to NULL)", "csat"),
+            ("orphan removed", "orphan"))),
+        _long("churn_events", dedup("churn_events").crossJoin(ce), _DEDUP_ISSUES + (("orphan removed", "orphan"),)),
     ]
-    return _union(frames).filter(F.col("count") > 0)
+    return _union(parts).filter(F.col("count") > 0)
 
 
 # ---------------------------------------------------------------- the SQL checks

@@ -57,15 +57,19 @@ def output_root(spark: SparkSession, job: str, output_dir: str | None = None, so
 # ---------------------------------------------------------------- cleaning job
 
 
-def ingest_clean_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_clean_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, source_format: str = "parquet"
+) -> DataFrame:
     """Read the five raw exports with their declared text schema, clean, write typed tables and the issue log.
 
+    ``source_format`` is ``'parquet'`` (text columns plus ``line_no``) or ``'csv'`` (headed files).
+
     Tables are written parents first and each child is cleaned against the parent as
     written, which cuts lineage between stages (a lost executor recomputes one stage,
     not the whole chain). Returns ``table_name, rows_out`` read back from the output.
     """
     out = output_root(spark, "clean_tables", output_dir, source_dir)
-    t = DomainTables(spark, source_dir)
+    t = DomainTables(spark, source_dir, source_format)
     raw = t.raw
 
     def write(name: str, df: DataFrame) -> DataFrame:

@@ -89,14 +89,14 @@ def dq_event_no_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_bad_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reversed subscription intervals, counted on deduplicated, orphan-free rows before the repair."""
     t = DomainTables(spark, source_dir)
-    unrepaired = drop_orphans(t.clean.subscriptions_typed, t.accounts, "account_id", "account_id")
+    unrepaired = drop_orphans(t.subscriptions_typed, t.accounts, "account_id", "account_id")
     return quality.dq_bad_date_range(unrepaired)
 
 
 def dq_bad_ticket_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets closed before submission, counted on deduplicated, orphan-free rows before the repair."""
     t = DomainTables(spark, source_dir)
-    unrepaired = drop_orphans(t.clean.support_tickets_typed, t.accounts, "account_id", "account_id")
+    unrepaired = drop_orphans(t.support_tickets_typed, t.accounts, "account_id", "account_id")
     return quality.dq_bad_ticket_dates(unrepaired)
 
 

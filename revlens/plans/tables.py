@@ -1,55 +1,116 @@
 """Load the cleaned domain tables from a folder of raw exports.
 
-``DomainTables`` builds lazy plans only: nothing is read until a report runs an
-action. Each report pulls just the tables it needs, and Catalyst prunes the
-columns it does not use down to the Parquet scan.
+``DomainTables`` builds lazy plans only, and only for the tables a report touches:
+nothing is read until the report runs an action, and Catalyst prunes unused columns
+down to the Parquet scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.cleaning import CleanTables, clean_exports, typed_only
+from ..operators import cleaning as cl
 from ..schemas import EXPORT_SPECS, SPEC_BY_NAME
-from ..sources.raw import read_product_events, read_raw_export
+from ..sources.raw import find_csv_export, read_product_events, read_raw_csv, read_raw_export
+
+
+class RawExports(Mapping):
+    """The raw exports of a folder by table name, each read on first use.
+
+    ``source_format`` is ``'parquet'`` (``<table>.parquet``, text columns plus ``line_no``)
+    or ``'csv'`` (headed text files found by table keyword, see :func:`find_csv_export`).
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, source_format: str = "parquet", multiline: bool = True):
+        self._spark = spark
+        self._dir = source_dir
+        self._format = source_format
+        self._multiline = multiline
+        self._frames: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            if name not in SPEC_BY_NAME or name == "product_events":
+                raise KeyError(name)
+            if self._format == "csv":
+                path = find_csv_export(self._spark, self._dir, name)
+                self._frames[name] = read_raw_csv(self._spark, path, name, self._multiline)
+            else:
+                self._frames[name] = read_raw_export(self._spark, self._dir, name)
+        return self._frames[name]
+
+    def __iter__(self):
+        return iter(s.name for s in EXPORT_SPECS)
+
+    def __len__(self) -> int:
+        return len(EXPORT_SPECS)
 
 
 class DomainTables:
     """The six tables of one data set: five cleaned exports and the event feed."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, source_format: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
+        self.raw = RawExports(spark, source_dir, source_format)
 
-    @cached_property
-    def raw(self) -> dict[str, DataFrame]:
-        return {s.name: read_raw_export(self.spark, self.source_dir, s.name) for s in EXPORT_SPECS}
+    def _dedup(self, name: str) -> DataFrame:
+        return cl.dedup_export(self.raw[name], SPEC_BY_NAME[name])
 
     @cached_property
-    def clean(self) -> CleanTables:
-        return clean_exports(self.raw)
-
-    @property
     def accounts(self) -> DataFrame:
-        return self.clean.accounts
+        return cl.type_accounts(self._dedup("accounts"))
 
-    @property
+    @cached_property
+    def subscriptions_typed(self) -> DataFrame:
+        return cl.type_subscriptions(self._dedup("subscriptions"))
+
+    @cached_property
     def subscriptions(self) -> DataFrame:
-        return self.clean.subscriptions
+        return cl.drop_orphans(cl.repair_subscriptions(self.subscriptions_typed), self.accounts, "account_id", "account_id")
 
-    @property
+    @cached_property
+    def feature_usage_typed(self) -> DataFrame:
+        return cl.type_feature_usage(self._dedup("feature_usage"))
+
+    @cached_property
     def feature_usage(self) -> DataFrame:
-        return self.clean.feature_usage
+        return cl.drop_orphans(
+            cl.repair_feature_usage(self.feature_usage_typed), self.subscriptions, "subscription_id", "subscription_id"
+        )
 
-    @property
+    @cached_property
+    def support_tickets_typed(self) -> DataFrame:
+        return cl.type_support_tickets(self._dedup("support_tickets"))
+
+    @cached_property
     def support_tickets(self) -> DataFrame:
-        return self.clean.support_tickets
+        return cl.drop_orphans(cl.repair_support_tickets(self.support_tickets_typed), self.accounts, "account_id", "account_id")
 
-    @property
+    @cached_property
+    def churn_events_typed(self) -> DataFrame:
+        return cl.type_churn_events(self._dedup("churn_events"))
+
+    @cached_property
     def churn_events(self) -> DataFrame:
-        return self.clean.churn_events
+        return cl.drop_orphans(self.churn_events_typed, self.accounts, "account_id", "account_id")
+
+    @cached_property
+    def clean(self) -> cl.CleanTables:
+        return cl.CleanTables(
+            accounts=self.accounts,
+            subscriptions=self.subscriptions,
+            feature_usage=self.feature_usage,
+            support_tickets=self.support_tickets,
+            churn_events=self.churn_events,
+            subscriptions_typed=self.subscriptions_typed,
+            feature_usage_typed=self.feature_usage_typed,
+            support_tickets_typed=self.support_tickets_typed,
+            churn_events_typed=self.churn_events_typed,
+        )
 
     @cached_property
     def product_events(self) -> DataFrame:
@@ -59,4 +120,4 @@ class DomainTables:
         """A cleaned table with exactly its declared columns."""
         if name == "product_events":
             return self.product_events
-        return typed_only(self.clean.table(name), SPEC_BY_NAME[name])
+        return cl.typed_only(getattr(self, name), SPEC_BY_NAME[name])

@@ -55,6 +55,34 @@ def read_raw_export(spark: SparkSession, source_dir: str, name: str) -> DataFram
     return conform(scan, spec)
 
 
+# Keyword that identifies each export among a folder's CSV files.
+CSV_KEYWORDS = {
+    "accounts": "account",
+    "subscriptions": "subscription",
+    "feature_usage": "feature",
+    "support_tickets": "ticket",
+    "churn_events": "churn",
+}
+
+
+def find_csv_export(spark: SparkSession, folder: str, name: str) -> str:
+    """The first ``*.csv`` of ``folder`` in sorted order whose lower-cased stem contains the table's keyword.
+
+    Listing goes through the Hadoop file system of the session, so any supported
+    storage works. No match is an error.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(path) if st.isFile())
+    for file_name in names:
+        stem, ext = os.path.splitext(file_name)
+        if ext.lower() == ".csv" and CSV_KEYWORDS[name] in stem.lower():
+            return folder.rstrip("/") + "/" + file_name
+    raise FileNotFoundError(f"no CSV export containing '{CSV_KEYWORDS[name]}' in {folder}")
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
     """A headed CSV export, every cell read as text.
 

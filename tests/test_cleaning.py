@@ -14,7 +14,7 @@ from .fixtures import write_case
 
 def one_col(spark, values, expr, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_text_helpers(spark):
@@ -131,3 +131,28 @@ def test_clean_tables_and_issue_log(spark, scratch_dir):
     assert cons[("accounts", "primary_key_repeat")] == 2
     assert cons[("subscriptions", "foreign_key_missing")] == 1
     assert cons[("product_events", "not_null")] == 0
+
+
+def test_csv_exports_read_like_parquet(spark, scratch_dir):
+    """Headed CSV exports (odd headers, quoted line breaks) clean to the same rows as the Parquet form."""
+    import os
+
+    from revlens.plans.tables import DomainTables
+
+    folder = os.path.join(scratch_dir, "csv")
+    os.makedirs(folder)
+    # Made-up exports; the header of the accounts file has padded, upper-case names.
+    with open(os.path.join(folder, "Accounts_2024.csv"), "w", encoding="utf-8") as fh:
+        fh.write(" Account ID ,Account Name,Plan Tier,Churn Flag,Signup Date\n")
+        fh.write("A1,First,pro,1,2024-01-15\nA1,Later copy,basic,0,2024-01-16\nA2,Second,BASIC,no,2024-02-01\n")
+    with open(os.path.join(folder, "churn_events.csv"), "w", encoding="utf-8") as fh:
+        fh.write('churn_event_id,account_id,reason_code,feedback_text\nC1,A1,Pricing,"two\nlines, quoted ""x"""\n')
+    for stem, header in [("subscriptions", "subscription_id,account_id"), ("feature_usage", "usage_id,subscription_id"),
+                         ("support_tickets", "ticket_id,account_id")]:
+        with open(os.path.join(folder, f"{stem}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(header + "\n")
+    t = DomainTables(spark, folder, source_format="csv")
+    acc = {r.account_id: (r.account_name, r.plan_tier, r.churn_flag) for r in t.typed("accounts").collect()}
+    assert acc == {"A1": ("First", "Pro", 1), "A2": ("Second", "Basic", 0)}
+    churn = t.typed("churn_events").collect()
+    assert [(c.reason_code, c.feedback_text) for c in churn] == [("pricing", 'two\nlines, quoted "x"')]
