@@ -22,12 +22,14 @@ def _as_of(t: DomainTables, as_of=None):
 
 
 def _account_360(t: DomainTables, as_of=None) -> DataFrame:
+    t.materialize("accounts", "subscriptions")
     return acc_ops.account_360(
         t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events, _as_of(t, as_of)
     )
 
 
 def _account_features(t: DomainTables) -> DataFrame:
+    t.materialize("accounts", "subscriptions")
     return acc_ops.account_features(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events)
 
 

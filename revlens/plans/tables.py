@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning as cl
+from ..operators.ranking import ensure_checkpoint_dir
 from ..schemas import EXPORT_SPECS, SPEC_BY_NAME
 from ..sources.raw import find_csv_export, read_product_events, read_raw_csv, read_raw_export
 
@@ -56,6 +57,7 @@ class DomainTables:
         self.spark = spark
         self.source_dir = source_dir
         self.raw = RawExports(spark, source_dir, source_format)
+        self._materialized: set[str] = set()
 
     def _dedup(self, name: str) -> DataFrame:
         return cl.dedup_export(self.raw[name], SPEC_BY_NAME[name])
@@ -116,6 +118,20 @@ class DomainTables:
     def product_events(self) -> DataFrame:
         return read_product_events(self.spark, self.source_dir)
 
+    def materialize(self, *names: str) -> "DomainTables":
+        """Checkpoint the named cleaned tables once, for reports that read them several times.
+
+        Column pruning gives every use of a table its own plan, so Spark cannot reuse the
+        shuffles between them; without this, an account view would clean subscriptions
+        once per use. The checkpoint goes to the session's ``spark.checkpoint.dir``.
+        """
+        ensure_checkpoint_dir(self.spark)
+        for name in names:
+            if name not in self._materialized:
+                self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+                self._materialized.add(name)
+        return self
+
     def typed(self, name: str) -> DataFrame:
         """A cleaned table with exactly its declared columns."""
         if name == "product_events":
