@@ -36,7 +36,7 @@ from ..sources import sinks
 from ..streaming import events as streams
 from . import jobs
 from .churn_model import ChurnRun
-from .tables import DomainTables
+from .tables import TYPED_LAYOUT_MARKER, DomainTables
 
 
 def output_root(spark: SparkSession, job: str, output_dir: str | None = None, source_dir: str | None = None) -> str:
@@ -91,6 +91,10 @@ def ingest_clean_tables(
     clean = CleanTables(acc, sub, fu, st, ce, sub_t, fu_t, st_t, ce_t)
     log = quality.issue_log(raw, clean)
     log.write.mode("overwrite").option("header", True).csv(os.path.join(out, "issue_log"))
+    # The event feed goes alongside as given, and a marker lets every report open the folder.
+    if source_format == "parquet":
+        t.product_events.write.mode("overwrite").parquet(os.path.join(out, "product_events"))
+    spark.createDataFrame([("typed",)], "layout string").write.mode("overwrite").json(os.path.join(out, TYPED_LAYOUT_MARKER))
 
     rows = [(s.name, clean.table(s.name).count()) for s in EXPORT_SPECS]
     return spark.createDataFrame(rows, "table_name string, rows_out bigint")
@@ -110,7 +114,7 @@ def _six_tables(t: DomainTables) -> dict[str, DataFrame]:
 
 def publish_tables(spark: SparkSession, source_dir: str, database: str = "revlens") -> DataFrame:
     """Replace the six typed tables in a catalog database; returns rows per table."""
-    return sinks.publish_tables(spark, _six_tables(DomainTables(spark, source_dir)), database)
+    return sinks.publish_tables(spark, _six_tables(DomainTables.open(spark, source_dir)), database)
 
 
 def load_relational_database(
@@ -122,7 +126,7 @@ def load_relational_database(
     pass a real database URL and driver properties in production.
     """
     props = properties or {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    return sinks.write_jdbc(spark, _six_tables(DomainTables(spark, source_dir)), url, props)
+    return sinks.write_jdbc(spark, _six_tables(DomainTables.open(spark, source_dir)), url, props)
 
 
 def register_bi_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -152,7 +156,7 @@ def report_set(spark: SparkSession, source_dir: str, run: ChurnRun | None = None
         "support_by_priority": jobs.support_by_priority(spark, source_dir),
         "cohort_retention_days": jobs.cohort_retention_days(spark, source_dir),
     }
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     if not t.product_events.isEmpty():
         reports["event_reach"] = jobs.event_reach(spark, source_dir)
         reports["early_activation"] = jobs.early_activation(spark, source_dir)
@@ -180,7 +184,7 @@ def churn_model_run(spark: SparkSession, source_dir: str, output_dir: str | None
 
     With a single label class nothing is written and no rows are returned.
     """
-    run = ChurnRun(DomainTables(spark, source_dir))
+    run = ChurnRun(DomainTables.open(spark, source_dir))
     if run.model is None:
         return run.scores().select(
             "account_id", "account_name", "plan_tier", "industry", "current_mrr", "churn_flag", "churn_probability",
@@ -199,17 +203,17 @@ def churn_model_run(spark: SparkSession, source_dir: str, output_dir: str | None
 
 
 def account_activity_windows(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return event_ops.account_activity_windows(t.accounts, t.churn_events, acc_ops.as_of_column(as_of, t.accounts, t.subscriptions))
 
 
 def assemble_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return event_ops.assemble_event_log(t.product_events, t.accounts)
 
 
 def late_arrival_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return event_ops.late_arrival_audit(DomainTables(spark, source_dir).product_events)
+    return event_ops.late_arrival_audit(DomainTables.open(spark, source_dir).product_events)
 
 
 def _event_source(source_dir: str) -> str:
@@ -242,11 +246,13 @@ def analytics_batch_run(spark: SparkSession, source_dir: str, output_dir: str |
     Returns one row per written output with its row count.
     """
     out = output_root(spark, "batch_run", output_dir, source_dir)
-    ingested = ingest_clean_tables(spark, source_dir, os.path.join(out, "clean_tables"))
-    checks = jobs.sql_quality_checks(spark, source_dir)
+    clean_dir = os.path.join(out, "clean_tables")
+    ingested = ingest_clean_tables(spark, source_dir, clean_dir)
+    # Everything downstream reads the typed tables just written, not the raw text.
+    checks = jobs.sql_quality_checks(spark, clean_dir)
     checks.write.mode("overwrite").option("header", True).csv(os.path.join(out, "quality_checks"))
-    views = register_bi_views(spark, source_dir)
-    exported = sinks.export_reports(spark, report_set(spark, source_dir), os.path.join(out, "reports"))
+    views = register_bi_views(spark, clean_dir)
+    exported = sinks.export_reports(spark, report_set(spark, clean_dir), os.path.join(out, "reports"))
     parts = [
         ingested.select(F.concat(F.lit("clean_tables/"), "table_name").alias("output"), F.col("rows_out").alias("rows")),
         checks.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("quality_checks").alias("output"), "rows"),

@@ -38,32 +38,32 @@ def _account_features(t: DomainTables) -> DataFrame:
 
 def clean_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed, deduplicated row per account."""
-    return typed_only(DomainTables(spark, source_dir).accounts, ACCOUNTS)
+    return typed_only(DomainTables.open(spark, source_dir).accounts, ACCOUNTS)
 
 
 def clean_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, deduplicated, repaired subscription periods of known accounts."""
-    return typed_only(DomainTables(spark, source_dir).subscriptions, SUBSCRIPTIONS)
+    return typed_only(DomainTables.open(spark, source_dir).subscriptions, SUBSCRIPTIONS)
 
 
 def clean_feature_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed usage records of surviving subscriptions."""
-    return typed_only(DomainTables(spark, source_dir).feature_usage, FEATURE_USAGE)
+    return typed_only(DomainTables.open(spark, source_dir).feature_usage, FEATURE_USAGE)
 
 
 def clean_support_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed, repaired tickets of known accounts."""
-    return typed_only(DomainTables(spark, source_dir).support_tickets, SUPPORT_TICKETS)
+    return typed_only(DomainTables.open(spark, source_dir).support_tickets, SUPPORT_TICKETS)
 
 
 def clean_churn_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed churn records of known accounts."""
-    return typed_only(DomainTables(spark, source_dir).churn_events, CHURN_EVENTS)
+    return typed_only(DomainTables.open(spark, source_dir).churn_events, CHURN_EVENTS)
 
 
 def issue_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows removed or changed by each cleaning rule, plus the two churn audits."""
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return quality.issue_log(t.raw, t.clean)
 
 
@@ -75,75 +75,75 @@ def _six(t: DomainTables) -> dict[str, DataFrame]:
 
 
 def dq_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.dq_row_counts(_six(DomainTables(spark, source_dir)))
+    return quality.dq_row_counts(_six(DomainTables.open(spark, source_dir)))
 
 
 def dq_flagged_no_event(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return quality.dq_flagged_no_event(t.accounts, t.churn_events)
 
 
 def dq_event_no_flag(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return quality.dq_event_no_flag(t.accounts, t.churn_events)
 
 
 def dq_bad_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reversed subscription intervals, counted on deduplicated, orphan-free rows before the repair."""
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     unrepaired = drop_orphans(t.subscriptions_typed, t.accounts, "account_id", "account_id")
     return quality.dq_bad_date_range(unrepaired)
 
 
 def dq_bad_ticket_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets closed before submission, counted on deduplicated, orphan-free rows before the repair."""
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     unrepaired = drop_orphans(t.support_tickets_typed, t.accounts, "account_id", "account_id")
     return quality.dq_bad_ticket_dates(unrepaired)
 
 
 def dq_paying_zero_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.dq_paying_zero_mrr(DomainTables(spark, source_dir).subscriptions)
+    return quality.dq_paying_zero_mrr(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def dq_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     typed = {s.name: quality.typed_before_dedup(t.raw[s.name], s) for s in EXPORT_SPECS}
     typed["product_events"] = t.product_events
     return quality.dq_constraints(typed)
 
 
 def sql_quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.sql_quality_checks(_six(DomainTables(spark, source_dir)))
+    return quality.sql_quality_checks(_six(DomainTables.open(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- views
 
 
 def as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return acc_ops.as_of_date(t.accounts, t.subscriptions)
 
 
 def account_360(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return _account_360(DomainTables(spark, source_dir), as_of)
+    return _account_360(DomainTables.open(spark, source_dir), as_of)
 
 
 def account_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _account_features(DomainTables(spark, source_dir))
+    return _account_features(DomainTables.open(spark, source_dir))
 
 
 def monthly_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.monthly_mrr(DomainTables(spark, source_dir).subscriptions)
+    return revenue.monthly_mrr(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def churn_reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return churn.churn_reason_breakdown(t.churn_events, t.accounts)
 
 
 def feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return product.feature_adoption(t.feature_usage, t.subscriptions)
 
 
@@ -151,44 +151,44 @@ def feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.headline_kpis(DomainTables(spark, source_dir).subscriptions)
+    return revenue.headline_kpis(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def logo_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    return churn.logo_churn(DomainTables(spark, source_dir).accounts)
+    return churn.logo_churn(DomainTables.open(spark, source_dir).accounts)
 
 
 def churn_by_plan_ranked(spark: SparkSession, source_dir: str) -> DataFrame:
-    return churn.churn_by_plan_ranked(DomainTables(spark, source_dir).accounts)
+    return churn.churn_by_plan_ranked(DomainTables.open(spark, source_dir).accounts)
 
 
 def churn_by_industry_referral(spark: SparkSession, source_dir: str, min_size: int = 10, k: int = 20) -> DataFrame:
-    return churn.churn_by_industry_referral(DomainTables(spark, source_dir).accounts, min_size, k)
+    return churn.churn_by_industry_referral(DomainTables.open(spark, source_dir).accounts, min_size, k)
 
 
 def mrr_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.mrr_waterfall(DomainTables(spark, source_dir).subscriptions)
+    return revenue.mrr_waterfall(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def top_churn_reasons(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return churn.top_churn_reasons(DomainTables(spark, source_dir).churn_events, k)
+    return churn.top_churn_reasons(DomainTables.open(spark, source_dir).churn_events, k)
 
 
 def plan_change_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.plan_change_churn(DomainTables(spark, source_dir).subscriptions)
+    return revenue.plan_change_churn(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def billing_churn(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.billing_churn(DomainTables(spark, source_dir).subscriptions)
+    return revenue.billing_churn(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return retention.cohort_retention(t.accounts, t.churn_events, _as_of(t, as_of))
 
 
 def lifetime_by_plan(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return retention.lifetime_by_plan(t.accounts, t.churn_events, _as_of(t, as_of))
 
 
@@ -209,7 +209,7 @@ def csat_band_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_priority_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return support.ticket_priority_mix(DomainTables(spark, source_dir).support_tickets)
+    return support.ticket_priority_mix(DomainTables.open(spark, source_dir).support_tickets)
 
 
 def top_accounts_by_mrr(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -221,11 +221,11 @@ def at_risk_accounts(spark: SparkSession, source_dir: str, **thresholds) -> Data
 
 
 def event_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product.event_funnel(DomainTables(spark, source_dir).product_events)
+    return product.event_funnel(DomainTables.open(spark, source_dir).product_events)
 
 
 def early_activation_churn(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return product.early_activation_churn(t.product_events, t.accounts, days)
 
 
@@ -233,7 +233,7 @@ def early_activation_churn(spark: SparkSession, source_dir: str, days: int = 14)
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return churn.kpi_summary(_account_features(t), t.support_tickets)
 
 
@@ -250,42 +250,42 @@ def churn_by_referral(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mrr_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.mrr_trend(DomainTables(spark, source_dir).subscriptions)
+    return revenue.mrr_trend(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def churn_reasons(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
-    return churn.churn_reasons(DomainTables(spark, source_dir).churn_events, k)
+    return churn.churn_reasons(DomainTables.open(spark, source_dir).churn_events, k)
 
 
 def feature_summary(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return product.feature_summary(t.feature_usage, t.subscriptions, k)
 
 
 def support_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
-    return support.support_by_priority(DomainTables(spark, source_dir).support_tickets)
+    return support.support_by_priority(DomainTables.open(spark, source_dir).support_tickets)
 
 
 def cohort_retention_days(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return retention.cohort_retention_days(_account_features(t), _as_of(t, as_of))
 
 
 def event_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product.event_reach(DomainTables(spark, source_dir).product_events)
+    return product.event_reach(DomainTables.open(spark, source_dir).product_events)
 
 
 def early_activation(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return product.early_activation(t.product_events, _account_features(t), days)
 
 
 def approx_event_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product.approx_event_reach(DomainTables(spark, source_dir).product_events)
+    return product.approx_event_reach(DomainTables.open(spark, source_dir).product_events)
 
 
 def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return product.approx_feature_reach(t.feature_usage, t.subscriptions)
 
 
@@ -293,33 +293,33 @@ def approx_feature_reach(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return revenue.executive_kpis(t.accounts, t.subscriptions)
 
 
 def mrr_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.mrr_by_period(DomainTables(spark, source_dir).subscriptions)
+    return revenue.mrr_by_period(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def subscription_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.subscription_status(DomainTables(spark, source_dir).subscriptions)
+    return revenue.subscription_status(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def customer_kpis(spark: SparkSession, source_dir: str, signup_from=None, signup_to=None, as_of=None) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return retention.customer_kpis(t.accounts, t.churn_events, _as_of(t, as_of), signup_from, signup_to)
 
 
 def customer_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention.customer_growth(DomainTables(spark, source_dir).accounts)
+    return retention.customer_growth(DomainTables.open(spark, source_dir).accounts)
 
 
 def customer_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return retention.customer_distribution(DomainTables(spark, source_dir).accounts)
+    return retention.customer_distribution(DomainTables.open(spark, source_dir).accounts)
 
 
 def product_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return product.product_kpis(DomainTables(spark, source_dir).feature_usage)
+    return product.product_kpis(DomainTables.open(spark, source_dir).feature_usage)
 
 
 def most_used_features(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -327,30 +327,30 @@ def most_used_features(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
 
 
 def revenue_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return revenue.revenue_kpis(t.accounts, t.subscriptions)
 
 
 def cancellation_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return revenue.cancellation_trend(DomainTables(spark, source_dir).subscriptions)
+    return revenue.cancellation_trend(DomainTables.open(spark, source_dir).subscriptions)
 
 
 def current_mrr_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return revenue.current_mrr_by_period(t.subscriptions, t.accounts)
 
 
 def revenue_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return revenue.revenue_by_plan(t.subscriptions, t.accounts)
 
 
 def churn_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return churn.churn_kpis(t.accounts, t.churn_events, revenue.monthly_mrr(t.subscriptions))
 
 
 def ticket_csat_bands(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = DomainTables(spark, source_dir)
+    t = DomainTables.open(spark, source_dir)
     return support.ticket_csat_bands(t.support_tickets, t.accounts)
 

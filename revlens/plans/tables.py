@@ -50,9 +50,26 @@ class RawExports(Mapping):
         return len(EXPORT_SPECS)
 
 
+# Marker folder that ``ingest_clean_tables`` writes next to the typed tables it produces.
+TYPED_LAYOUT_MARKER = "_revlens_typed_tables"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class DomainTables:
     """The six tables of one data set: five cleaned exports and the event feed."""
 
+    @staticmethod
+    def open(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> "DomainTables":
+        """Tables of ``source_dir``: raw exports, or the typed tables written by the ingest job."""
+        if _exists(spark, f"{source_dir.rstrip('/')}/{TYPED_LAYOUT_MARKER}"):
+            return TypedTables(spark, source_dir)
+        return DomainTables(spark, source_dir, source_format)
+
     def __init__(self, spark: SparkSession, source_dir: str, source_format: str = "parquet"):
         self.spark = spark
         self.source_dir = source_dir
@@ -137,3 +154,64 @@ class DomainTables:
         if name == "product_events":
             return self.product_events
         return cl.typed_only(getattr(self, name), SPEC_BY_NAME[name])
+
+
+class TypedTables(DomainTables):
+    """Tables already cleaned and written by the ingest job (typed columns plus ``line_no``).
+
+    Reports read them directly, so a nightly run cleans the raw text once. Audits of the
+    raw exports (issue log, checks before repair) need the raw folder instead.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__(spark, source_dir)
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.source_dir.rstrip('/')}/{name}")
+
+    def _raw_only(self, what: str):
+        raise ValueError(f"{what} needs the raw exports, not the typed tables in {self.source_dir}")
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return self._read("accounts")
+
+    @cached_property
+    def subscriptions(self) -> DataFrame:
+        return self._read("subscriptions")
+
+    @cached_property
+    def feature_usage(self) -> DataFrame:
+        return self._read("feature_usage")
+
+    @cached_property
+    def support_tickets(self) -> DataFrame:
+        return self._read("support_tickets")
+
+    @cached_property
+    def churn_events(self) -> DataFrame:
+        return self._read("churn_events")
+
+    @cached_property
+    def product_events(self) -> DataFrame:
+        return self._read("product_events")
+
+    @property
+    def subscriptions_typed(self) -> DataFrame:
+        self._raw_only("unrepaired subscriptions")
+
+    @property
+    def feature_usage_typed(self) -> DataFrame:
+        self._raw_only("unrepaired feature usage")
+
+    @property
+    def support_tickets_typed(self) -> DataFrame:
+        self._raw_only("unrepaired support tickets")
+
+    @property
+    def churn_events_typed(self) -> DataFrame:
+        self._raw_only("typed churn events before orphan removal")
+
+    def materialize(self, *names: str) -> "DomainTables":
+        """Already materialised: the typed tables are files."""
+        return self

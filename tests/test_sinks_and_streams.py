@@ -68,3 +68,17 @@ def test_daily_activity_counts_late_events_once(spark, scratch_dir):
     streams.daily_activity_stream(spark, os.path.join(feed, "*"), work)
     got = {str(r.day): (r.events, r.active_accounts) for r in streams.read_daily_activity(spark, work).collect()}
     assert got == {"2024-01-05": (3, 2), "2024-01-09": (1, 1)}
+
+
+def test_reports_read_ingested_tables_like_raw_exports(spark, scratch_dir):
+    from revlens.plans import jobs
+
+    raw = write_case(spark, os.path.join(scratch_dir, "raw"))
+    clean = os.path.join(scratch_dir, "clean")
+    rows = {r.table_name: r.rows_out for r in batch.ingest_clean_tables(spark, raw, clean).collect()}
+    assert rows == {"accounts": 4, "subscriptions": 6, "feature_usage": 3, "support_tickets": 3, "churn_events": 3}
+    assert batch.ingest_clean_tables(spark, raw, clean).collect() == batch.ingest_clean_tables(spark, raw, clean).collect()
+    for report in ("account_features", "mrr_waterfall", "cohort_retention", "event_funnel", "kpi_summary"):
+        a = sorted(map(tuple, getattr(jobs, report)(spark, raw).collect()), key=str)
+        b = sorted(map(tuple, getattr(jobs, report)(spark, clean).collect()), key=str)
+        assert a == b, report
