@@ -198,3 +198,48 @@ def billing_churn(subscriptions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("subs"),
         pct_half_up(F.sum("churn_flag"), F.count("churn_flag"), 1).alias("churn_pct"),
     )
+
+
+def mrr_by_plan_month(subscriptions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly active, new and churned MRR per account plan, over the same month spine as :func:`monthly_mrr`.
+
+    Start and end deltas are summed per (account, month) first, so an account with many
+    subscriptions meets the join to its plan as one row per month; then per (plan, month).
+    Every plan gets every month of the spine (empty sums are 0).
+    """
+    subs = subscriptions.select(
+        "account_id", _month("start_date").alias("sm"), _month("end_date").alias("em"), F.col("mrr_amount").alias("mrr")
+    )
+    spine = subs.agg(F.min("sm").alias("lo"), F.max("sm").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    events = F.array(
+        F.struct(F.col("sm").alias("m"), F.col("mrr").alias("delta"), F.col("mrr").alias("new"),
+                 F.lit(None).cast("decimal(12,2)").alias("churned")),
+        F.struct(F.col("em").alias("m"), F.when(F.col("sm").isNotNull(), -F.col("mrr")).alias("delta"),
+                 F.lit(None).cast("decimal(12,2)").alias("new"), F.col("mrr").alias("churned")),
+    )
+    per_account = (
+        subs.select("account_id", F.inline(events))
+        .filter(F.col("m").isNotNull())
+        .groupBy("account_id", "m")
+        .agg(F.sum("delta").alias("delta"), F.sum("new").alias("new"), F.sum("churned").alias("churned"))
+    )
+    per_plan = (
+        per_account.join(accounts.select("account_id", "plan_tier"), "account_id")
+        .groupBy("plan_tier", "m")
+        .agg(F.sum("delta").alias("delta"), F.sum("new").alias("new"), F.sum("churned").alias("churned"))
+    )
+    plans = accounts.select("plan_tier").distinct()
+    # Plans times months: both small, bounded by the plan list and the month range.
+    grid = F.broadcast(plans).crossJoin(spine)
+    joined = grid.join(per_plan, (grid.plan_tier == per_plan.plan_tier) & (grid.month_start == per_plan.m), "left")
+    by_month = Window.partitionBy(grid.plan_tier).orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    zero = F.lit(0).cast(MONEY)
+    return joined.select(
+        grid.plan_tier.alias("plan_tier"),
+        "month_start",
+        F.coalesce(F.sum("delta").over(by_month), zero).cast(MONEY).alias("active_mrr"),
+        F.coalesce(F.col("new"), zero).cast(MONEY).alias("new_mrr"),
+        F.coalesce(F.col("churned"), zero).cast(MONEY).alias("churned_mrr"),
+    )

@@ -301,6 +301,12 @@ def mrr_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.mrr_by_period(DomainTables.open(spark, source_dir).subscriptions)
 
 
+def mrr_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly active, new and churned MRR per account plan."""
+    t = DomainTables.open(spark, source_dir)
+    return revenue.mrr_by_plan_month(t.subscriptions, t.accounts)
+
+
 def subscription_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.subscription_status(DomainTables.open(spark, source_dir).subscriptions)
 
