@@ -82,3 +82,20 @@ def test_reports_read_ingested_tables_like_raw_exports(spark, scratch_dir):
         a = sorted(map(tuple, getattr(jobs, report)(spark, raw).collect()), key=str)
         b = sorted(map(tuple, getattr(jobs, report)(spark, clean).collect()), key=str)
         assert a == b, report
+
+
+def test_materialized_tables_give_the_same_reports(spark, scratch_dir):
+    from revlens.operators import accounts as acc_ops
+    from revlens.plans.tables import DomainTables
+
+    raw = write_case(spark, os.path.join(scratch_dir, "raw"))
+    plain = DomainTables(spark, raw)
+    written = DomainTables(spark, raw).materialize("accounts", "subscriptions", min_bytes=0)
+    assert "accounts" in written._materialized and not plain._materialized
+
+    def view(t):
+        return sorted(map(tuple, acc_ops.account_360(
+            t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events,
+            acc_ops.as_of_column(None, t.accounts, t.subscriptions)).collect()), key=str)
+
+    assert view(plain) == view(written)
