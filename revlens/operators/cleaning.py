@@ -34,7 +34,7 @@ from ..functions.coerce import (
     to_wide_decimal_sql,
 )
 from ..functions.text import clean_cell_sql, quote, title_case_sql
-from ..schemas import ACCOUNTS, CHURN_EVENTS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS, TableSpec
+from ..schemas import TableSpec
 
 
 def normalize_cells(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -193,11 +193,6 @@ def repair_support_tickets(df: DataFrame) -> DataFrame:
     )
 
 
-def narrow_support_tickets(df: DataFrame) -> DataFrame:
-    """Unrepaired tickets with the declared CSAT type (for checks that run before repair)."""
-    return df.withColumn("satisfaction_score", F.col("satisfaction_score").cast("decimal(3,1)"))
-
-
 def drop_orphans(child: DataFrame, parent: DataFrame, fk: str, parent_key: str) -> DataFrame:
     """Keep child rows whose ``fk`` is a key of ``parent`` (a semi join; AQE splits skewed keys)."""
     keys = parent.select(F.col(parent_key).alias(fk))
@@ -229,28 +224,3 @@ class CleanTables:
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-
-def clean_exports(raw: dict[str, DataFrame]) -> CleanTables:
-    """Apply every cleaning step to the five raw exports (keyed by table name)."""
-    acc = type_accounts(dedup_export(raw["accounts"], ACCOUNTS))
-    sub_t = type_subscriptions(dedup_export(raw["subscriptions"], SUBSCRIPTIONS))
-    fu_t = type_feature_usage(dedup_export(raw["feature_usage"], FEATURE_USAGE))
-    st_t = type_support_tickets(dedup_export(raw["support_tickets"], SUPPORT_TICKETS))
-    ce_t = type_churn_events(dedup_export(raw["churn_events"], CHURN_EVENTS))
-
-    sub = drop_orphans(repair_subscriptions(sub_t), acc, "account_id", "account_id")
-    fu = drop_orphans(repair_feature_usage(fu_t), sub, "subscription_id", "subscription_id")
-    st = drop_orphans(repair_support_tickets(st_t), acc, "account_id", "account_id")
-    ce = drop_orphans(ce_t, acc, "account_id", "account_id")
-    return CleanTables(
-        accounts=acc,
-        subscriptions=sub,
-        feature_usage=fu,
-        support_tickets=st,
-        churn_events=ce,
-        subscriptions_typed=sub_t,
-        feature_usage_typed=fu_t,
-        support_tickets_typed=st_t,
-        churn_events_typed=ce_t,
-    )

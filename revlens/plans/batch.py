@@ -29,7 +29,6 @@ from ..operators.cleaning import (
     type_feature_usage,
     type_subscriptions,
     type_support_tickets,
-    typed_only,
 )
 from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from ..sources import sinks
@@ -100,11 +99,6 @@ def ingest_clean_tables(
     return spark.createDataFrame(rows, "table_name string, rows_out bigint")
 
 
-def read_clean_tables(spark: SparkSession, clean_dir: str) -> dict[str, DataFrame]:
-    """Typed tables written by :func:`ingest_clean_tables`, with their declared columns."""
-    return {s.name: typed_only(spark.read.parquet(os.path.join(clean_dir, s.name)), s) for s in EXPORT_SPECS}
-
-
 # ---------------------------------------------------------------- publishing and loading
 
 
