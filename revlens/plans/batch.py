@@ -197,16 +197,19 @@ def churn_model_run(spark: SparkSession, source_dir: str, output_dir: str | None
 
 
 def account_activity_windows(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Per account, the span it can be active in and its seat-based activity weight."""
     t = DomainTables.open(spark, source_dir)
     return event_ops.account_activity_windows(t.accounts, t.churn_events, acc_ops.as_of_column(as_of, t.accounts, t.subscriptions))
 
 
 def assemble_event_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product events plus one signup per account, numbered chronologically."""
     t = DomainTables.open(spark, source_dir)
     return event_ops.assemble_event_log(t.product_events, t.accounts)
 
 
 def late_arrival_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event day, events that arrived more than an hour behind the feed."""
     return event_ops.late_arrival_audit(DomainTables.open(spark, source_dir).product_events)
 
 
