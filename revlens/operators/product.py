@@ -162,3 +162,20 @@ def early_activation(product_events: DataFrame, account_features: DataFrame, day
         (exact_mean("churn_flag") * 100.0).alias("churn_pct"),
     )
 
+
+
+def feature_adoption_trend(feature_usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per non-NULL feature name and usage month: distinct accounts and total usage.
+
+    Rows without a usage date form no month. Distinct accounts are exact, planned as a
+    partial aggregation on (feature, month, account) first.
+    """
+    u = usage_with_account(feature_usage, subscriptions, ["feature_name", "usage_date", "usage_count"])
+    return (
+        u.filter(F.col("feature_name").isNotNull() & F.col("usage_date").isNotNull())
+        .groupBy("feature_name", F.trunc("usage_date", "month").alias("usage_month"))
+        .agg(
+            F.count_distinct("account_id").alias("accounts_using"),
+            F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_usage"),
+        )
+    )

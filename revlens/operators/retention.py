@@ -118,3 +118,19 @@ def customer_distribution(accounts: DataFrame) -> DataFrame:
         )
     )
     return fan.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def customer_churn_by_cohort(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
+    """Per signup-month cohort: accounts, accounts flagged churned, accounts with a churn
+    record, and the flag-based churn rate (1 place), to show where flag and record disagree.
+
+    Accounts without a signup date form the NULL cohort.
+    """
+    logged = churn_events.select("account_id").distinct().withColumn("_logged", F.lit(1))
+    j = accounts.select("account_id", "signup_date", "churn_flag").join(logged, "account_id", "left")
+    return j.groupBy(F.trunc("signup_date", "month").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(F.col("churn_flag") == 1).alias("flagged_churned"),
+        F.count_if(F.col("_logged") == 1).alias("with_churn_record"),
+        pct_half_up(F.sum("churn_flag"), F.count("churn_flag"), 1).alias("churn_pct"),
+    )

@@ -353,6 +353,18 @@ def mrr_by_plan_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return revenue.mrr_by_plan_month(t.subscriptions, t.accounts)
 
 
+def feature_adoption_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct accounts and usage per feature and usage month."""
+    t = DomainTables.open(spark, source_dir)
+    return product.feature_adoption_trend(t.feature_usage, t.subscriptions)
+
+
+def customer_churn_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flag-based churn against churn-record coverage per signup-month cohort."""
+    t = DomainTables.open(spark, source_dir)
+    return retention.customer_churn_by_cohort(t.accounts, t.churn_events)
+
+
 def subscription_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open against ended subscriptions."""
     return revenue.subscription_status(DomainTables.open(spark, source_dir).subscriptions)
