@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean, pct_half_up, ratio_half_up
+from .ranking import prefix_before
 
 
 def ticket_priority_mix(support_tickets: DataFrame) -> DataFrame:
@@ -48,3 +49,47 @@ def ticket_csat_bands(support_tickets: DataFrame, accounts: DataFrame) -> DataFr
         F.sum("n").cast("bigint").alias("tickets"),
         F.sum(F.when(F.col("churn_flag") == 1, F.col("n")).otherwise(0)).cast("bigint").alias("churned_account_tickets"),
     )
+
+
+def ticket_resolution_percentiles(support_tickets: DataFrame, probabilities=(0.5, 0.9)) -> DataFrame:
+    """Exact, linearly interpolated percentiles of resolution hours per priority.
+
+    For n sorted values of a priority, percentile p sits at position h = (n - 1) * p + 1
+    and interpolates between the values at floor(h) and ceil(h). Values are counted per
+    (priority, value) with a partial aggregation and located with a distributed prefix
+    sum, so no task ever holds all values of one priority. Columns: priority, tickets
+    (with a resolution time), p50_hours, p90_hours for the default probabilities.
+    """
+    vals = support_tickets.select("priority", F.col("resolution_time_hours").cast("double").alias("v")).filter(
+        F.col("v").isNotNull()
+    )
+    counts = vals.groupBy("priority", "v").agg(F.count(F.lit(1)).alias("c"))
+    cum = prefix_before(counts, ["priority", "v"], "c", "before")
+    per = counts.groupBy("priority").agg(F.sum("c").alias("n"))
+    # One row per priority: a window over the priority list only.
+    earlier = Window.orderBy("priority").rowsBetween(Window.unboundedPreceding, -1)
+    start = per.select("priority", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    j = cum.join(F.broadcast(start), "priority")
+    within = F.col("before") - F.col("start")
+    aggs = [F.first("n").alias("tickets")]
+
+    def at(pos):
+        """The (priority, value) row whose run of equal values covers position ``pos``."""
+        return (within < pos) & (within + F.col("c") >= pos)
+
+    for p in probabilities:
+        h = (F.col("n") - 1) * p + 1
+        lo, hi = F.floor(h), F.ceil(h)
+        tag = f"{int(round(p * 100))}"
+        aggs += [
+            F.max(F.when(at(lo), F.col("v"))).alias(f"_lo{tag}"),
+            F.max(F.when(at(hi), F.col("v"))).alias(f"_hi{tag}"),
+            F.max(F.when(at(lo), h - lo)).alias(f"_f{tag}"),
+        ]
+    g = j.groupBy("priority").agg(*aggs)
+    cols = ["priority", F.col("tickets").cast("bigint").alias("tickets")]
+    for p in probabilities:
+        tag = f"{int(round(p * 100))}"
+        lo_v, hi_v, frac = F.col(f"_lo{tag}"), F.col(f"_hi{tag}"), F.col(f"_f{tag}")
+        cols.append((lo_v + frac * (hi_v - lo_v)).alias(f"p{tag}_hours"))
+    return g.select(*cols)

@@ -425,6 +425,11 @@ def churn_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_kpis(t.accounts, t.churn_events, revenue.monthly_mrr(t.subscriptions))
 
 
+def ticket_resolution_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact median and 90th-percentile resolution hours per ticket priority."""
+    return support.ticket_resolution_percentiles(DomainTables.open(spark, source_dir).support_tickets)
+
+
 def ticket_csat_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tickets per satisfaction band and how many belong to churned accounts."""
     t = DomainTables.open(spark, source_dir)
