@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.llm import simhash
+from revlens.llm import decontamination, line_dedup, packing, quality, simhash, token_counts, toxicity
+from revlens.llm.labelled import held_out
+from revlens.llm.storage import new_folder
+from revlens.llm.tokens import read_ranks
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +18,57 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-identical documents: four-word shingles, fingerprints at most four bits apart."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, bits=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from labelled documents outside the held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    apart = held_out(1, of=3)
+    model = quality.train(docs, _table(spark, folder, "labels").where(~apart))
+    scored = quality.score(docs, model)
+    return scored.select(
+        "doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score and the toxic passages of every document, learned outside the held-out third."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    apart = held_out(1, of=3)
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~apart))
+    scored = toxicity.score(docs, model)
+    flagged = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", apart.alias("held_out"), "score", flagged, "toxic_passages")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once lines that three or more share stay in the last one only."""
+    left = line_dedup.drop_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 1024."""
+    return packing.pack(_table(spark, folder, "documents"), read_ranks())
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from one committed load of all documents."""
+    docs = _table(spark, folder, "documents").withColumn("sign", F.lit(1))
+    rollup = token_counts.TokenRollup(spark, new_folder(spark, "token-totals"))
+    rollup.commit("first-load", token_counts.signed_counts(docs, read_ranks(), tokenizer="byte_bpe_50k"))
+    return rollup.totals()
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats ten or more consecutive words of a benchmark item."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    marked = decontamination.find_contamination(docs, _table(spark, folder, "benchmark"), length=10)
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

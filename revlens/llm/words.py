@@ -20,7 +20,10 @@ STEP = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_IS_SPACE = np.isin(np.arange(256), list(ASCII_SPACE))
+#: Tables over all bytes: separators of words written with or without punctuation, and A-Z in lower case.
+SPACES = np.isin(np.arange(256), list(ASCII_SPACE))
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -53,9 +56,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[borders[0] : borders[-1]], borders - borders[0]
 
 
-def word_borders(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_borders(
+    data: np.ndarray, borders: np.ndarray, separators: np.ndarray = SPACES
+) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; words never run from one text into the next."""
-    inside = ~_IS_SPACE[data]
+    inside = ~separators[data]
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[borders] = False
