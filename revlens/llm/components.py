@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.storage import save
 
 
+def group_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For ``n`` items with links ``a[i]``-``b[i]``, the first item of each one's group."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        known = root.copy()
+        np.minimum.at(root, a, low)
+        np.minimum.at(root, b, low)
+        root = root[root]
+        if (known == root).all():
+            return root
+
+
 def _hook(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Move each link's far end to the smallest neighbour of its near end."""
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, line_dedup, packing, quality, simhash, token_counts, toxicity
+from revlens.llm import decontamination, embedding_dedup, language_model, line_dedup, packing, quality, simhash, token_counts, toxicity
 from revlens.llm.labelled import held_out
 from revlens.llm.storage import new_folder
 from revlens.llm.tokens import read_ranks
@@ -72,3 +72,24 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with the same label and a cosine of 0.98 or more."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of all documents outside the held-out seventh."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    apart = held_out(2, of=7)
+    model = language_model.train(docs.where(~apart))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        apart.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.components import connected_components
+from revlens.llm.components import connected_components, group_roots
 from revlens.llm.storage import save
 
 BLOCK = 23
@@ -112,7 +112,6 @@ def _links_at_anchors(anchor: np.ndarray, value: np.ndarray, bits: int) -> tuple
     Rows of an anchor stand together. Each is compared with those after it; groups are then
     reduced to links to their first member, so copies of copies don't make all pairs.
     """
-    first = np.arange(len(anchor))
     left, right = [], []
     at, step = np.arange(len(anchor) - 1), 1
     while len(at := at[at + step < len(anchor)]) and len(at := at[anchor[at] == anchor[at + step]]):
@@ -123,14 +122,7 @@ def _links_at_anchors(anchor: np.ndarray, value: np.ndarray, bits: int) -> tuple
     if not left:
         return value[:0], value[:0]
     a, b = np.concatenate(left), np.concatenate(right)
-    while True:
-        low = np.minimum(first[a], first[b])
-        known = first.copy()
-        np.minimum.at(first, a, low)
-        np.minimum.at(first, b, low)
-        first = first[first]
-        if (known == first).all():
-            break
+    first = group_roots(len(anchor), a, b)
     linked = np.flatnonzero(first != np.arange(len(first)))
     return value[linked], value[first[linked]]
 
