@@ -62,10 +62,18 @@ _BY_LEVEL = np.concatenate([[0.0], np.maximum(np.arange(1, 120) == 1, STEP ** (n
 _BY_LEVEL[1:5] = [1, 2, 3, 4.5]
 
 
-def _bits(keys: np.ndarray, number: np.ndarray | int, sizes: np.ndarray | int, probe: int) -> np.ndarray:
-    spread = words.mix(keys + np.asarray(number, np.uint64) * _LEVEL)
-    first, second = spread & np.uint64(0xFFFFFFFF), (spread >> np.uint64(32)) | np.uint64(1)
-    return (first + np.uint64(probe) * second) % np.asarray(sizes, np.uint64)
+_HALF = np.uint64(0xFFFFFFFF)
+
+
+def _spread(keys: np.ndarray, number: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each entry, an n-gram with a level, from which its bits follow."""
+    mixed = words.mix(keys + np.asarray(number, np.uint64) * _LEVEL)
+    return mixed & _HALF, mixed >> np.uint64(32) | np.uint64(1)
+
+
+def _bit(first: np.ndarray, second: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
+    """An entry's bit in a block of ``size`` bits, fewer than 2 ** 32."""
+    return ((first + np.uint64(probe) * second & _HALF) * size) >> np.uint64(32)
 
 
 def build_block(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -75,8 +83,9 @@ def build_block(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     entries, numbers = np.repeat(keys, levels), np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
     size = int(len(entries) * BITS_PER_ENTRY) // 8 + 1
     bits = np.zeros(size * 8, bool)
+    first, second = _spread(entries, numbers)
     for probe in range(PROBES):
-        bits[_bits(entries, numbers, size * 8, probe)] = True
+        bits[_bit(first, second, probe, np.uint64(size * 8))] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -91,20 +100,23 @@ class Shard:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each n-gram; 0 for unseen ones and those of other shards."""
+        keys, place = np.unique(keys, return_inverse=True)
         out = np.zeros(len(keys), np.uint8)
         block = (keys % np.uint64(self.blocks)).astype(np.int64) - self.first
         left = np.flatnonzero((block >= 0) & (block < len(self.begins) - 1))
-        begin, size = self.begins[block[left]], np.diff(self.begins)[block[left]] * 8
+        begin, size = self.begins[block[left]], np.diff(self.begins)[block[left]].astype(np.uint64) * np.uint64(8)
         left, begin, size = left[size > 0], begin[size > 0], size[size > 0]
         number = 0
         while len(left):
             number += 1
+            first, second = _spread(keys[left], number)
             for probe in range(PROBES):
-                bit = _bits(keys[left], number, size, probe).astype(np.int64)
-                there = self.data[begin + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1 == 1
-                left, begin, size = left[there], begin[there], size[there]
+                bit = _bit(first, second, probe, size).astype(np.int64)
+                there = np.flatnonzero(self.data[begin + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1)
+                if len(there) < len(left):
+                    left, begin, size, first, second = (x[there] for x in (left, begin, size, first, second))
             out[left] = number
-        return out
+        return out[place]
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
