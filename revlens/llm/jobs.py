@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, embedding_dedup, language_model, line_dedup, packing, quality, simhash, token_counts, toxicity
+from revlens.llm import decontamination, embedding_dedup, language_model, line_dedup, packing, quality, simhash, substring_dedup, token_counts, toxicity
 from revlens.llm.labelled import held_out
 from revlens.llm.storage import new_folder
 from revlens.llm.tokens import read_ranks
@@ -93,3 +93,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 or more words that occur earlier."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    left = substring_dedup.drop_repeated_passages(docs, window=20)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
