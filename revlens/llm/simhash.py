@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.components import connected_components, group_roots
+from revlens.llm.components import connected_components
 from revlens.llm.storage import save
 
 BLOCK = 23
@@ -82,14 +82,18 @@ def _errors(extra: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return list(zip(np.split(near, cuts), np.split(beyond, cuts), strict=True))
 
 
-def anchors(value: int, bits: int) -> np.ndarray:
-    """Every anchor at which a fingerprint meets all others that differ in ``bits`` bits or fewer."""
+def anchors(values: np.ndarray, bits: int) -> list[np.ndarray]:
+    """For each fingerprint, every anchor where it meets all others that differ in ``bits`` bits or fewer."""
     extra = (bits + 1) // 2
     mask = (1 << BLOCK) - 1
-    blocks = np.array([value & mask, value >> BLOCK & mask], np.int64)
-    (low, low_beyond), (high, high_beyond) = (_errors(extra)[s] for s in _syndromes(blocks))
-    reach = low_beyond[:, None] + high_beyond[None, :] <= extra
-    return ((blocks[0] ^ low)[:, None] | (blocks[1] ^ high)[None, :] << BLOCK)[reach]
+    low, high = values & mask, values >> BLOCK & mask
+    errors = _errors(extra)
+    out = []
+    for a, b, i, j in zip(low.tolist(), high.tolist(), _syndromes(low).tolist(), _syndromes(high).tolist(), strict=True):
+        (low_error, low_beyond), (high_error, high_beyond) = errors[i], errors[j]
+        reach = np.add.outer(low_beyond, high_beyond) <= extra
+        out.append(np.bitwise_or.outer(low_error ^ a, (high_error ^ b) << BLOCK)[reach])
+    return out
 
 
 def _copies(bits: int):
@@ -98,7 +102,7 @@ def _copies(bits: int):
             values = batch.column("fingerprint").to_numpy(zero_copy_only=False)
             for at in range(0, len(values), 2000):
                 part = values[at : at + 2000]
-                reached = [anchors(int(v), bits) for v in part.tolist()]
+                reached = anchors(part, bits)
                 again = np.repeat(np.arange(len(part)), [len(r) for r in reached])
                 names = ["anchor", "fingerprint"]
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(reached)), pa.array(part[again])], names)
@@ -106,25 +110,45 @@ def _copies(bits: int):
     return run
 
 
-def _links_at_anchors(anchor: np.ndarray, value: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join what is within ``bits`` bits at each anchor, one for each value at most.
+def _spread_links(value: np.ndarray, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Links that join one anchor's fingerprints, found by spreading from one to those near it.
 
-    Rows of an anchor stand together. Each is compared with those after it; groups are then
-    reduced to links to their first member, so copies of copies don't make all pairs.
+    Each fingerprint is compared only with those not reached yet, so a dense group of copies
+    takes few steps over few rows instead of all its pairs.
     """
-    left, right = [], []
-    at, step = np.arange(len(anchor) - 1), 1
+    unseen = np.arange(len(value))
+    while len(unseen):
+        first, unseen = int(unseen[0]), unseen[1:]
+        waiting = [first]
+        while waiting and len(unseen):
+            near = np.bitwise_count(value[unseen] ^ value[waiting.pop()]) <= bits
+            if near.any():
+                reached, unseen = unseen[near], unseen[~near]
+                waiting.extend(reached.tolist())
+                yield first, reached
+
+
+def _links_at_anchors(anchor: np.ndarray, value: np.ndarray, bits: int, dense: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what steps of at most ``bits`` bits reach at each anchor.
+
+    Rows of an anchor stand together. At anchors with up to ``dense`` fingerprints each is
+    compared with those after it, for all anchors at once.
+    """
+    cuts = np.flatnonzero(np.diff(anchor)) + 1
+    begins, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(anchor)]])
+    large = ends - begins > dense
+    left, right = [value[:0]], [value[:0]]
+    for begin, end in zip(begins[large].tolist(), ends[large].tolist(), strict=True):
+        for first, reached in _spread_links(value[begin:end], bits):
+            right.append(value[begin + reached])
+            left.append(np.full(len(reached), value[begin + first]))
+    at, step = np.flatnonzero(np.repeat(~large, ends - begins)[: len(anchor)]), 1
     while len(at := at[at + step < len(anchor)]) and len(at := at[anchor[at] == anchor[at + step]]):
         near = at[np.bitwise_count(value[at] ^ value[at + step]) <= bits]
-        left.append(near)
-        right.append(near + step)
+        left.append(value[near])
+        right.append(value[near + step])
         step += 1
-    if not left:
-        return value[:0], value[:0]
-    a, b = np.concatenate(left), np.concatenate(right)
-    first = group_roots(len(anchor), a, b)
-    linked = np.flatnonzero(first != np.arange(len(first)))
-    return value[linked], value[first[linked]]
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _compare(bits: int):

@@ -3,7 +3,8 @@ import random
 import numpy as np
 import xxhash
 
-from revlens.llm.simhash import anchors, near_duplicates
+from revlens.llm.components import group_roots
+from revlens.llm.simhash import _links_at_anchors, anchors, near_duplicates
 
 
 def slow_fingerprint(text, n):
@@ -35,7 +36,20 @@ def test_fingerprints_within_reach_share_an_anchor():
         b = a
         for bit in draw.sample(range(63), 4):
             b ^= 1 << bit
-        assert np.intersect1d(anchors(a, 4), anchors(b, 4)).size
+        assert np.intersect1d(*anchors(np.array([a, b]), 4)).size
+
+
+def test_dense_anchors_join_the_same_groups():
+    draw = np.random.default_rng(4)
+    value = draw.integers(0, 2**40, 12)[draw.integers(0, 12, 400)] ^ (1 << draw.integers(0, 40, 400))
+    anchor = np.sort(draw.integers(0, 6, 400))
+    groups = []
+    for dense in (0, 1000):
+        a, b = _links_at_anchors(anchor, value, 4, dense)
+        names = {v: i for i, v in enumerate(np.unique(value).tolist())}
+        ends = (np.array([names[v] for v in x.tolist()]) for x in (a, b))
+        groups.append(group_roots(len(names), *ends).tolist())
+    assert groups[0] == groups[1]
 
 
 def test_groups_match_a_comparison_of_all_pairs(spark):
