@@ -31,8 +31,8 @@ def churn_by_plan_ranked(accounts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("accounts"),
         F.sum("churn_flag").cast("bigint").alias("churned"),
         churn_pct(1).alias("churn_pct"),
-        # Exact rate as a fraction for ranking: sum / count compared without rounding.
-        F.try_divide(F.sum("churn_flag").cast("decimal(38,0)"), F.count("churn_flag").cast("decimal(38,0)")).alias("_rate"),
+        # With these widths the quotient keeps 19 decimals, enough to tell rates of any two plans apart.
+        F.try_divide(F.sum("churn_flag").cast("decimal(18,0)"), F.count("churn_flag").cast("decimal(18,0)")).alias("_rate"),
     )
     # One row per plan: a global window over a handful of rows.
     w = Window.orderBy(F.col("_rate").desc_nulls_last())
@@ -173,7 +173,8 @@ def csat_band_churn(account_360: DataFrame) -> DataFrame:
     return account_360.groupBy(band.alias("csat_band")).agg(
         F.count(F.lit(1)).alias("accounts"),
         churn_pct(1).alias("churn_pct"),
-        F.round(F.avg("avg_resolution_hrs"), 1).alias("avg_resolution_hrs"),
+        # Decimals, so that a mean such as 0.35 is not rounded as the binary number just below it.
+        F.round(F.avg(F.col("avg_resolution_hrs").cast("decimal(24,10)")), 1).cast("double").alias("avg_resolution_hrs"),
     )
 
 

@@ -48,16 +48,14 @@ def drop_header_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def keep_first_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-NULL key: the one with the lowest ``line_no``."""
-    others = [c for c in df.columns if c != key]
-    first = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("line_no")).alias("_first")
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(first)
-        .selectExpr(quote(key), *[f"_first.{quote(c)} AS {quote(c)}" for c in others])
-        .select(*df.columns)
-    )
+    """One row per non-NULL key: the one with the lowest ``line_no``.
+
+    Each column has an aggregate of its own, so a report that needs three columns reads three.
+    """
+    others = [c for c in df.columns if c not in (key, "line_no")]
+    first = [F.min_by(F.col(quote(c)), "line_no").alias(c) for c in others]
+    kept = df.filter(F.col(key).isNotNull()).groupBy(key).agg(*first, F.min("line_no").alias("line_no"))
+    return kept.select(*[quote(c) for c in df.columns])
 
 
 def dedup_export(raw: DataFrame, spec: TableSpec) -> DataFrame:

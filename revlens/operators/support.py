@@ -93,3 +93,25 @@ def ticket_resolution_percentiles(support_tickets: DataFrame, probabilities=(0.5
         lo_v, hi_v, frac = F.col(f"_lo{tag}"), F.col(f"_hi{tag}"), F.col(f"_f{tag}")
         cols.append((lo_v + frac * (hi_v - lo_v)).alias(f"p{tag}_hours"))
     return g.select(*cols)
+
+
+def support_backlog_by_month(support_tickets: DataFrame) -> DataFrame:
+    """Tickets open at the end of each month of the submission span, for every priority.
+
+    Each ticket is one more in the month it was submitted and one fewer in the month it was
+    closed; a running sum gives the backlog.
+    """
+    tickets = support_tickets.where("submitted_at IS NOT NULL").selectExpr(
+        "priority", "cast(trunc(submitted_at, 'MM') AS date) AS opened", "cast(trunc(closed_at, 'MM') AS date) AS closed"
+    )
+    span = tickets.agg(F.min("opened").alias("first"), F.max("opened").alias("last"))  # one row
+    months = tickets.select("priority").distinct().crossJoin(F.broadcast(span)).selectExpr(
+        "priority", "explode(sequence(first, last, interval 1 month)) AS month_start", "0 AS change"
+    )
+    moves = tickets.selectExpr("priority", "stack(2, opened, 1, closed, -1) AS (month_start, change)")
+    within = moves.where("month_start IS NOT NULL").crossJoin(F.broadcast(span)).where("month_start <= last")
+    # One row per month and priority reaches the window.
+    change = within.select("priority", "month_start", "change").union(months.select("priority", "month_start", "change"))
+    change = change.groupBy("month_start", "priority").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("priority").orderBy("month_start")
+    return change.select("month_start", "priority", F.sum("change").over(so_far).cast("bigint").alias("open_tickets"))

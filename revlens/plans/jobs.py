@@ -305,6 +305,11 @@ def support_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
     return support.support_by_priority(DomainTables.open(spark, source_dir).support_tickets)
 
 
+def support_backlog_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets still open at each month end, per priority."""
+    return support.support_backlog_by_month(DomainTables.open(spark, source_dir).support_tickets)
+
+
 def cohort_retention_days(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Signup-month cohort retention from day-based lifetimes over whole cohorts."""
     t = DomainTables.open(spark, source_dir)

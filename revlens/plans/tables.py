@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning as cl
 from ..operators.ranking import ensure_checkpoint_dir
 from ..schemas import EXPORT_SPECS, SPEC_BY_NAME
-from ..sources.raw import find_csv_export, read_product_events, read_raw_csv, read_raw_export
+from ..sources.raw import find_csv_export, path_exists, read_product_events, read_raw_csv, read_raw_export
 
 
 class RawExports(Mapping):
@@ -55,26 +55,13 @@ class RawExports(Mapping):
 TYPED_LAYOUT_MARKER = "_revlens_typed_tables"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _content_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
 class DomainTables:
     """The six tables of one data set: five cleaned exports and the event feed."""
 
     @staticmethod
     def open(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> "DomainTables":
         """Tables of ``source_dir``: raw exports, or the typed tables written by the ingest job."""
-        if _exists(spark, f"{source_dir.rstrip('/')}/{TYPED_LAYOUT_MARKER}"):
+        if path_exists(spark, f"{source_dir.rstrip('/')}/{TYPED_LAYOUT_MARKER}"):
             return TypedTables(spark, source_dir)
         return DomainTables(spark, source_dir, source_format)
 
@@ -143,32 +130,15 @@ class DomainTables:
     def product_events(self) -> DataFrame:
         return read_product_events(self.spark, self.source_dir)
 
-    # Raw input size above which shared cleaned tables are written once instead of being
-    # re-cleaned for every use within a report.
-    MATERIALIZE_ABOVE_BYTES = 256 * 1024 * 1024
-
-    def raw_bytes(self, *names: str) -> int:
-        """Bytes on storage of the named raw exports."""
-        total = 0
-        for name in names:
-            path = f"{self.source_dir.rstrip('/')}/{name}.parquet"
-            total += _content_bytes(self.spark, path)
-        return total
-
-    def materialize(self, *names: str, min_bytes: int | None = None) -> "DomainTables":
+    def materialize(self, *names: str) -> "DomainTables":
         """Write the named cleaned tables once, for reports that read them several times.
 
         Column pruning gives every use of a table its own plan, so Spark cannot reuse the
-        shuffles between them; on large inputs an account view would otherwise clean
-        subscriptions once per use. The tables are written as Parquet under the session's
-        ``spark.checkpoint.dir`` (a fresh folder per call), which also cuts lineage; later
-        reads stay columnar, so each use still reads only the columns it needs. Below
-        ``min_bytes`` of raw input (default :attr:`MATERIALIZE_ABOVE_BYTES`) re-cleaning is
-        cheaper than a write and the plan is left as one.
+        shuffles between them; an account view would otherwise clean subscriptions once per
+        use. The tables are written as Parquet under the session's ``spark.checkpoint.dir`` (a
+        fresh folder per call), which also cuts lineage; later reads stay columnar, so each
+        use still reads only the columns it needs.
         """
-        threshold = self.MATERIALIZE_ABOVE_BYTES if min_bytes is None else min_bytes
-        if self.raw_bytes(*names) < threshold:
-            return self
         ensure_checkpoint_dir(self.spark)
         base = f"{self.spark.sparkContext.getCheckpointDir().rstrip('/')}/revlens-tables-{uuid.uuid4().hex}"
         for name in names:

@@ -114,7 +114,15 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, multiline: bool = Fa
     return with_pos.select(*cols, "line_no")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there, in whatever store Spark reads it from."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_product_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed product event feed, with its declared schema."""
+    """The typed product event feed, with its declared schema; empty if the source has none."""
     path = table_path(source_dir, PRODUCT_EVENTS.name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PRODUCT_EVENTS.typed_schema).select(*PRODUCT_EVENTS.columns)
     return conform(spark.read.schema(PRODUCT_EVENTS.typed_schema).parquet(path), PRODUCT_EVENTS, raw=False)

@@ -3,9 +3,8 @@
 Both jobs read the feed with its declared schema (no inference) and keep their progress
 in a checkpoint folder, so a stopped job resumes where it left off without losing or
 repeating events. Repeated deliveries of an ``event_id`` are dropped with streaming
-de-duplication whose state is bounded by an event-time watermark: the feed promises
-that an event arrives at most ten days after it happened, and the watermark allows a
-margin on top.
+de-duplication whose state is bounded by a watermark on arrival time. Event times don't
+move it, so one event with a wrong clock can't make later ones look too old.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import PRODUCT_EVENTS
+from ..sources.raw import path_exists
 
-LATENESS = "11 days"  # ten days of promised lateness plus a margin
+LATENESS = "11 days"  # how long after its first arrival an event id is still recognised
 
 
 def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,14 +36,9 @@ def read_event_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 
 def _dedup_by_id(events: DataFrame, lateness: str) -> DataFrame:
-    """Drop repeated deliveries of an ``event_id`` within the lateness bound.
-
-    Watermarks need a zoned TIMESTAMP, so a copy of ``event_ts`` carries it; an hour of
-    daylight-saving shift is immaterial against a bound of days.
-    """
-    marked = events.withColumn("_event_time", F.col("event_ts").cast("timestamp"))
-    once = marked.withWatermark("_event_time", lateness).dropDuplicatesWithinWatermark(["event_id"])
-    return once.drop("_event_time")
+    """Drop repeated deliveries of an ``event_id`` that arrive within ``lateness`` of the first."""
+    marked = events.withColumn("_arrived", F.current_timestamp())
+    return marked.withWatermark("_arrived", lateness).dropDuplicatesWithinWatermark(["event_id"]).drop("_arrived")
 
 
 def _valid(events: DataFrame):
@@ -90,7 +85,9 @@ def ingest_event_stream(
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested event table (one row per valid event id)."""
+    """The ingested event table (one row per valid event id), empty before the first event."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], PRODUCT_EVENTS.typed_schema).select(*PRODUCT_EVENTS.columns)
     return spark.read.schema(PRODUCT_EVENTS.typed_schema).parquet(table_dir).select(*PRODUCT_EVENTS.columns)
 
 
@@ -106,11 +103,16 @@ def _refresh_days(spark: SparkSession, events_dir: str, daily_dir: str):
             "event_id", "account_id", F.to_date("event_ts").alias("day")
         ).withColumn("month", F.trunc("day", "month"))
         # Writing under the epoch number makes a retried batch replace its own earlier attempt.
-        batch.write.mode("overwrite").partitionBy("month").parquet(os.path.join(events_dir, f"epoch={epoch_id}"))
-        touched = batch.select("month").distinct()
-        stored = spark.read.option("basePath", events_dir).parquet(events_dir)
+        folder = os.path.join(events_dir, f"epoch={epoch_id}")
+        batch.write.mode("overwrite").partitionBy("month").parquet(folder)
+        schema = "event_id bigint, account_id string, day date, month date, epoch bigint"
+        # The months come from the names of the folders just written; as values they prune the store.
+        months = [r["month"] for r in spark.read.schema(schema).parquet(folder).select("month").distinct().collect()]
+        if not months:
+            return
+        stored = spark.read.schema(schema).option("basePath", events_dir).parquet(events_dir)
         fresh = (
-            stored.join(touched, "month", "left_semi")
+            stored.where(F.col("month").isin(months))
             .groupBy("month", "day")
             .agg(F.count_distinct("event_id").alias("events"), F.count_distinct("account_id").alias("active_accounts"))
         )
@@ -149,6 +151,9 @@ def daily_activity_stream(
 
 
 def read_daily_activity(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The maintained daily table: day, events, active_accounts."""
-    daily = spark.read.parquet(os.path.join(work_dir, "daily"))
+    """The maintained daily table: day, events, active_accounts; empty before the first event."""
+    folder = os.path.join(work_dir, "daily")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "day date, events bigint, active_accounts bigint")
+    daily = spark.read.parquet(folder)
     return daily.select(F.col("day").cast("date").alias("day"), "events", "active_accounts")

@@ -90,7 +90,7 @@ def test_materialized_tables_give_the_same_reports(spark, scratch_dir):
 
     raw = write_case(spark, os.path.join(scratch_dir, "raw"))
     plain = DomainTables(spark, raw)
-    written = DomainTables(spark, raw).materialize("accounts", "subscriptions", min_bytes=0)
+    written = DomainTables(spark, raw).materialize("accounts", "subscriptions")
     assert "accounts" in written._materialized and not plain._materialized
 
     def view(t):
