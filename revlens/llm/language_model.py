@@ -25,8 +25,10 @@ STEP = 1.5
 PROBES = 8
 BITS_PER_ENTRY = PROBES / np.log(2)
 #: N-grams counted for each block, and the largest shard of the filter sent to the tasks at once.
-BLOCK = 1_000_000
+BLOCK = 500_000
 SHARD_BYTES = 160 << 20
+#: Words and pairs that a task counts together before it sends them on.
+HELD = 1_500_000
 #: Words with at least this share of all tokens have their exact counts sent: as many words at most.
 FREQUENT = 1 << 22
 #: Chance, at each token, to change between the word model and the word-pair model.
@@ -119,18 +121,31 @@ class Shard:
         return out[place]
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Iterator[pa.RecordBatch], with_pairs: bool) -> Iterator[np.ndarray]:
+    """Hashes of some HELD words (and pairs) at a time."""
+    held: list[np.ndarray] = []
     for batch in batches:
-        found = np.concatenate([tokens(part.column("text"))[0] for part in words.slices(batch, "text")] or [[]])
-        keys, n = np.unique(found.astype(np.uint64), return_counts=True)
+        for part in words.slices(batch, "text"):
+            found, borders = tokens(part.column("text"))
+            held += [found, pairs(found, borders)] if with_pairs else [found]
+            if sum(map(len, held)) > HELD:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for found in _stretches(batches, with_pairs=False):
+        keys, n = np.unique(found, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def _counted(blocks: int):
     """Counts of words and word pairs, one row for each block that a run of texts reaches."""
 
-    def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(parts), return_counts=True)
+    def flush(found: np.ndarray) -> pa.RecordBatch:
+        keys, n = np.unique(found, return_counts=True)
         block = (keys % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
         cuts = np.flatnonzero(np.diff(block[order])) + 1
@@ -139,16 +154,7 @@ def _counted(blocks: int):
         return pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["block", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for batch in batches:
-            for part in words.slices(batch, "text"):
-                found, borders = tokens(part.column("text"))
-                held += [found, pairs(found, borders)]
-                if sum(map(len, held)) > 6_000_000:
-                    yield flush(held)
-                    held = []
-        if held:
-            yield flush(held)
+        yield from map(flush, _stretches(batches, with_pairs=True))
 
     return run
 

@@ -20,9 +20,9 @@ from revlens.llm import words
 from revlens.llm.storage import save, widened
 
 #: Words settled together in a task before what is left is dealt to the buckets.
-STRETCH = 2_000_000
+STRETCH = 1_000_000
 #: About as many bytes of text go to each bucket.
-BUCKET_BYTES = 12 << 20
+BUCKET_BYTES = 8 << 20
 
 _FACTOR = np.uint64(0xD1342543DE82EF95)
 _RUNS = "bucket long, docs binary, starts binary, sizes binary, hashes binary"
