@@ -310,14 +310,14 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows = docs.select(
         "doc_id", F.xxhash64("doc_id", text).alias("_row"), text.alias("text"), *(F.lit(b"").alias(c) for c in ("_word", "_pair"))
     )
-    for number, (first, end) in enumerate(model.shards, 1):
-        rows = rows.mapInArrow(_probe(context.broadcast(_load(model, first, end))), rows.schema)
-        rows = rows if number == len(model.shards) else save(rows, "levels")
-    shared = context.broadcast(model.frequent)
+    *earlier, last = model.shards
+    for first, end in earlier:
+        rows = save(rows.mapInArrow(_probe(context.broadcast(_load(model, first, end))), rows.schema), "levels")
+    probe = _probe(context.broadcast(_load(model, *last)))
+    evaluate = _evaluate(context.broadcast(model.frequent), model.tokens, model.vocabulary, model.texts)
     kept = rows.drop("text", "_word", "_pair")
-    scored = save(
-        rows.mapInArrow(_evaluate(shared, model.tokens, model.vocabulary, model.texts), widened(kept, _SCORED)), "scores"
-    )
+    # One Python worker does both steps, so that a task holds one shard and one batch of texts.
+    scored = save(rows.mapInArrow(lambda batches: evaluate(probe(batches)), widened(kept, _SCORED)), "scores")
     # Words that were not sent with exact counts: look those up by a join.
     rare = scored.dropDuplicates(["doc_id", "_row"]).select(F.col("doc_id").alias("_id"), "_row", F.explode("_rare").alias("word"))
     found = rare.join(model.words, "word").groupBy("_id", "_row").agg(
