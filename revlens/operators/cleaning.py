@@ -192,9 +192,14 @@ def repair_support_tickets(df: DataFrame) -> DataFrame:
 
 
 def drop_orphans(child: DataFrame, parent: DataFrame, fk: str, parent_key: str) -> DataFrame:
-    """Keep child rows whose ``fk`` is a key of ``parent`` (a semi join; AQE splits skewed keys)."""
+    """Keep child rows whose ``fk`` is a key of ``parent``.
+
+    The key leaves the join as a new expression. A later grouping by it then can't reuse the
+    join's partitioning: rows are first totalled where they are, and only totals are shuffled,
+    so a key that holds a large share of all rows is never gathered in one task.
+    """
     keys = parent.select(F.col(parent_key).alias(fk))
-    return child.join(keys, on=fk, how="left_semi")
+    return child.join(keys, on=fk, how="left_semi").withColumn(fk, F.concat(F.col(fk), F.lit("")))
 
 
 def typed_only(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -133,11 +133,14 @@ def approx_event_reach(product_events: DataFrame, rsd: float = APPROX_RSD) -> Da
     return per_type.select("event_type", "accounts", (F.col("accounts") * 100.0 / total).alias("pct_of_accounts"))
 
 
-def _activation(product_events: DataFrame, accounts: DataFrame, days: int) -> DataFrame:
+def _activation(
+    product_events: DataFrame, accounts: DataFrame, days: int, exclude_types: tuple[str, ...] = ()
+) -> DataFrame:
     # Earliest event per account first: a partial aggregation, so an account with a
     # large share of all events reaches the join as one row.
+    excluded = F.coalesce(F.col("event_type").isin(*exclude_types), F.lit(False))
     first = product_events.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
-        F.min("event_ts").alias("first_ts")
+        F.min(F.when(~excluded, F.col("event_ts")) if exclude_types else F.col("event_ts")).alias("first_ts")
     )
     j = first.join(accounts.select("account_id", "signup_date", "churn_flag"), "account_id")
     deadline = F.col("signup_date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(days))
@@ -145,9 +148,14 @@ def _activation(product_events: DataFrame, accounts: DataFrame, days: int) -> Da
     return j.select(F.when(active, 1).otherwise(0).cast("int").alias("active_first_14d"), "churn_flag")
 
 
-def early_activation_churn(product_events: DataFrame, accounts: DataFrame, days: int = 14) -> DataFrame:
-    """Churn split by whether any event came within ``days`` of signup (inclusive, no lower bound)."""
-    a = _activation(product_events, accounts, days)
+def early_activation_churn(
+    product_events: DataFrame, accounts: DataFrame, days: int = 14, exclude_types: tuple[str, ...] = ()
+) -> DataFrame:
+    """Churn split by whether any event came within ``days`` of signup (inclusive, no lower bound).
+
+    Events of ``exclude_types`` don't count as activity; accounts that have no others are inactive.
+    """
+    a = _activation(product_events, accounts, days, exclude_types)
     return a.groupBy("active_first_14d").agg(
         F.count(F.lit(1)).alias("accounts"),
         pct_half_up(F.sum("churn_flag"), F.count("churn_flag"), 1).alias("churn_pct"),

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc_ops
+from ..operators import churn, product, quality, retention, revenue
 from ..operators import events as event_ops
-from ..operators import quality
 from ..operators.cleaning import (
     CleanTables,
     dedup_export,
@@ -99,6 +99,45 @@ def ingest_clean_tables(
     return spark.createDataFrame(rows, "table_name string, rows_out bigint")
 
 
+def _write_clean(spark: SparkSession, source_dir: str, output_dir: str | None, name: str) -> DataFrame:
+    out = output_root(spark, f"clean_{name}", output_dir, source_dir)
+    DomainTables.open(spark, source_dir).typed(name).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def write_clean_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write one typed, deduplicated row per account as a table and return it."""
+    return _write_clean(spark, source_dir, output_dir, "accounts")
+
+
+def write_clean_subscriptions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write typed, repaired subscription periods of known accounts as a table and return it."""
+    return _write_clean(spark, source_dir, output_dir, "subscriptions")
+
+
+def write_clean_feature_usage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write typed usage records of surviving subscriptions as a table and return it."""
+    return _write_clean(spark, source_dir, output_dir, "feature_usage")
+
+
+def write_clean_support_tickets(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write typed, repaired tickets of known accounts as a table and return it."""
+    return _write_clean(spark, source_dir, output_dir, "support_tickets")
+
+
+def write_clean_churn_events(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write typed churn records of known accounts as a table and return it."""
+    return _write_clean(spark, source_dir, output_dir, "churn_events")
+
+
+def write_issue_log(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save what each cleaning rule removed or changed as a headed text file and return it."""
+    out = output_root(spark, "issue_log", output_dir, source_dir)
+    log = jobs.issue_log(spark, source_dir)
+    log.write.mode("overwrite").option("header", True).csv(out)
+    return spark.read.schema(log.schema).option("header", True).csv(out)
+
+
 # ---------------------------------------------------------------- publishing and loading
 
 
@@ -123,13 +162,24 @@ def load_relational_database(
     return sinks.write_jdbc(spark, _six_tables(DomainTables.open(spark, source_dir)), url, props)
 
 
-def register_bi_views(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Register account_360, monthly_mrr, churn_reason_breakdown and feature_adoption as views."""
+def register_bi_views(spark: SparkSession, source_dir: str, as_of=None, database: str = "revlens") -> DataFrame:
+    """Publish the typed tables and register four views over them.
+
+    The views are account_360, monthly_mrr, churn_reason_breakdown and feature_adoption. They
+    read the tables of the catalog, so a query on a view never cleans raw text.
+    """
+    source = DomainTables.open(spark, source_dir)
+    sinks.publish_tables(spark, {s.name: source.typed(s.name) for s in EXPORT_SPECS}, database)
+    acc, sub, usage, tickets, churned = (
+        spark.table(f"`{database}`.`{name}`")
+        for name in ("accounts", "subscriptions", "feature_usage", "support_tickets", "churn_events")
+    )
+    today = acc_ops.as_of_column(as_of, acc, sub)
     views = {
-        "account_360": jobs.account_360(spark, source_dir, as_of),
-        "monthly_mrr": jobs.monthly_mrr(spark, source_dir),
-        "churn_reason_breakdown": jobs.churn_reason_breakdown(spark, source_dir),
-        "feature_adoption": jobs.feature_adoption(spark, source_dir),
+        "account_360": acc_ops.account_360(acc, sub, usage, tickets, churned, today),
+        "monthly_mrr": revenue.monthly_mrr(sub),
+        "churn_reason_breakdown": churn.churn_reason_breakdown(churned, acc),
+        "feature_adoption": product.feature_adoption(usage, sub),
     }
     return sinks.register_views(spark, views)
 
@@ -138,28 +188,33 @@ def register_bi_views(spark: SparkSession, source_dir: str, as_of=None) -> DataF
 
 
 def report_set(spark: SparkSession, source_dir: str, run: ChurnRun | None = None) -> dict[str, DataFrame]:
-    """Every exported dataset by name; event reports only with events, model outputs only with a model."""
+    """Every exported dataset by name; event reports only with events, model outputs only with a model.
+
+    The account features are built once and shared by the reports and the model.
+    """
+    t = DomainTables.open(spark, source_dir)
+    run = run or ChurnRun(t)
+    features = run.account_features
     reports = {
-        "kpi_summary": jobs.kpi_summary(spark, source_dir),
-        "churn_by_plan": jobs.churn_by_plan(spark, source_dir),
-        "churn_by_industry": jobs.churn_by_industry(spark, source_dir),
-        "churn_by_referral": jobs.churn_by_referral(spark, source_dir),
+        "kpi_summary": churn.kpi_summary(features, t.support_tickets),
+        "churn_by_plan": churn.churn_by_plan(features),
+        "churn_by_industry": churn.churn_by_industry(features),
+        "churn_by_referral": churn.churn_by_referral(features),
         "mrr_trend": jobs.mrr_trend(spark, source_dir),
         "churn_reasons": jobs.churn_reasons(spark, source_dir),
         "feature_summary": jobs.feature_summary(spark, source_dir),
         "support_by_priority": jobs.support_by_priority(spark, source_dir),
-        "cohort_retention_days": jobs.cohort_retention_days(spark, source_dir),
+        "cohort_retention_days": retention.cohort_retention_days(
+            features, acc_ops.as_of_column(None, t.accounts, t.subscriptions)
+        ),
     }
-    t = DomainTables.open(spark, source_dir)
     if not t.product_events.isEmpty():
         reports["event_reach"] = jobs.event_reach(spark, source_dir)
-        reports["early_activation"] = jobs.early_activation(spark, source_dir)
-    run = run or ChurnRun(t)
+        reports["early_activation"] = product.early_activation(t.product_events, features)
     if run.model is not None:
-        risk = run.risk_table()
-        reports["risk_scores"] = risk
+        reports["risk_scores"] = run.risk_table.drop("risk_tier")
         reports["model_summary"] = run.summary()
-        reports["risk_scores_all"] = risk
+        reports["risk_scores_all"] = run.risk_table
     reports["account_360"] = jobs.account_360(spark, source_dir)
     return reports
 
@@ -185,7 +240,7 @@ def churn_model_run(spark: SparkSession, source_dir: str, output_dir: str | None
             F.lit(None).cast("string").alias("risk_tier"), F.lit(None).cast("double").alias("mrr_at_risk"),
         )
     out = output_root(spark, "churn_model", output_dir, source_dir)
-    scored = run.risk_table()
+    scored = run.risk_table
     sinks.export_reports(spark, {"risk_scores_all": scored, "model_summary": run.summary(), "model_auc": run.auc()}, out)
     return spark.read.option("header", True).schema(
         "account_id string, account_name string, plan_tier string, industry string, current_mrr decimal(22,2), "

@@ -260,6 +260,12 @@ def early_activation_churn(spark: SparkSession, source_dir: str, days: int = 14)
     return product.early_activation_churn(t.product_events, t.accounts, days)
 
 
+def early_engagement_churn(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """Account churn split by activity other than signing up within ``days`` of signup."""
+    t = DomainTables.open(spark, source_dir)
+    return product.early_activation_churn(t.product_events, t.accounts, days, exclude_types=("signup",))
+
+
 # ---------------------------------------------------------------- pipeline reports
 
 

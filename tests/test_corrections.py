@@ -2,8 +2,10 @@
 
 import os
 
-from revlens.operators import churn, support
+from revlens.operators import churn, product, support
+from revlens.operators.cleaning import drop_orphans
 from revlens.plans import batch, churn_model, jobs
+from revlens.schemas import SUBSCRIPTIONS
 from revlens.streaming import events as streams
 
 from .fixtures import write_case
@@ -59,3 +61,43 @@ def test_backlog_counts_what_is_open_at_month_end(spark):
     got = {(str(r.month_start)[:7], r.priority): r.open_tickets for r in support.support_backlog_by_month(tickets).collect()}
     high, low = {"2024-01": 1, "2024-02": 1, "2024-03": 0}, {"2024-01": 0, "2024-02": 0, "2024-03": 1}
     assert got == {(m, p): n for p, months in (("High", high), ("Low", low)) for m, n in months.items()}
+
+
+def test_accounts_are_totalled_before_their_rows_are_shuffled(spark):
+    tickets = spark.sql("SELECT 'A1' AS account_id, id FROM range(1000)")
+    known = drop_orphans(tickets, spark.sql("SELECT 'A1' AS account_id"), "account_id", "account_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        totals = known.groupBy("account_id").count()
+        plan = totals._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above_join = plan.split("Join")[0]
+    assert "partial_count" in above_join.split("Exchange hashpartitioning")[1]
+    assert [tuple(r) for r in totals.collect()] == [("A1", 1000)]
+
+
+def test_signing_up_alone_is_no_engagement(spark):
+    accounts = spark.sql("SELECT account_id, DATE'2024-01-01' AS signup_date, flag AS churn_flag FROM VALUES ('A1', 1), ('A2', 0) AS t(account_id, flag)")
+    events = spark.sql(
+        "SELECT account_id, to_timestamp_ntz(at) AS event_ts, event_type FROM VALUES ('A1', '2024-01-01', 'signup'), "
+        "('A2', '2024-01-01', 'signup'), ('A2', '2024-01-03', 'login') AS t(account_id, at, event_type)"
+    )
+    got = product.early_activation_churn(events, accounts, exclude_types=("signup",)).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 100.0), (1, 1, 0.0)]
+
+
+def test_clean_tables_and_issue_log_are_written(spark, scratch_dir):
+    folder, out = write_case(spark, os.path.join(scratch_dir, "raw")), os.path.join(scratch_dir, "out")
+    batch.write_clean_subscriptions(spark, folder, os.path.join(out, "subscriptions"))
+    written = spark.read.parquet(os.path.join(out, "subscriptions"))
+    assert written.columns == SUBSCRIPTIONS.columns and written.count() == 6
+    log = batch.write_issue_log(spark, folder, os.path.join(out, "log"))
+    assert sorted(map(tuple, log.collect())) == sorted(map(tuple, jobs.issue_log(spark, folder).collect()))
+
+
+def test_views_read_the_published_tables(spark, scratch_dir):
+    folder = write_case(spark, scratch_dir)
+    rows = {r.view_name: r.rows for r in batch.register_bi_views(spark, folder, database="revlens_views").collect()}
+    assert rows == {"account_360": 4, "monthly_mrr": 4, "churn_reason_breakdown": 3, "feature_adoption": 3}
+    assert all(folder not in f for f in spark.table("account_360").inputFiles())
