@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.labelled import fit_logistic, probability, training_sample
+from revlens.llm.labelled import fit_logistic, held_out, probability, training_sample
 from revlens.llm.storage import widened
 
 #: Texts are compressed in pieces of this many bytes, so a long text can't become its own dictionary.
 PIECE = 4096
 LEVEL = 3
+#: Dictionaries are trained on about this many bytes at a time, whatever the length of the texts.
+BATCH = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -39,14 +43,19 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, **options)
 
 
+def _pieces(text: str | None) -> list[bytes]:
+    data = (text or "").encode()
+    return [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+
+
 def compressed_sizes(text: str | None, bad: bytes, good: bytes) -> tuple[float, float]:
     """How much smaller, for each byte of text, the good dictionary makes it; and the smaller size itself."""
-    data = (text or "").encode()
-    if not data:
+    pieces = _pieces(text)
+    if not pieces:
         return 0.0, 0.0
-    pieces = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
+    length = sum(map(len, pieces))
     with_bad, with_good = (sum(len(_compressor(d).compress(p)) for p in pieces) for d in (bad, good))
-    return (with_bad - with_good) / len(data), min(with_bad, with_good) / len(data)
+    return (with_bad - with_good) / length, min(with_bad, with_good) / length
 
 
 def _features(texts: list[str | None], bad: bytes, good: bytes) -> np.ndarray:
@@ -55,29 +64,64 @@ def _features(texts: list[str | None], bad: bytes, good: bytes) -> np.ndarray:
     return np.column_stack([sizes * 10, lengths, sizes[:, 0] * 10 * lengths])
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
+def _trained(pieces: list[bytes], size: int) -> bytes:
     """A trained dictionary; with too little text to train on, the text itself."""
-    pieces = [p for t in texts if len(p := t.encode()[:PIECE]) >= 8]
+    pieces = [p for p in pieces if len(p) >= 8]
+    # Training ends early where a stretch has nothing new, as inside a long text that repeats itself.
+    Random(0).shuffle(pieces)
     try:
         return zstandard.train_dictionary(size, pieces).as_bytes()
     except zstandard.ZstdError:
         return b"\n".join(pieces)[-size:]
 
 
+def _dictionary(texts: Iterable[str], size: int, batch: int = BATCH) -> bytes:
+    """A dictionary trained on all pieces of the texts.
+
+    Texts are read one after another. Each ``batch`` bytes of them make a dictionary, and if
+    there are several, what these hold is trained into one.
+    """
+    made, waiting, held = [], [], 0
+    for text in texts:
+        for piece in _pieces(text):
+            if held >= batch:
+                made.append(_trained(waiting, size))
+                waiting, held = [], 0
+            waiting.append(piece)
+            held += len(piece)
+    last = _trained(waiting, size)
+    if not made:
+        return last
+    return _trained([d[at : at + PIECE] for d in [*made, last] for at in range(0, len(d), PIECE)], size)
+
+
+def _measured(bad: bytes, good: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = pa.array(_features(batch.column("text").to_pylist(), bad, good).tolist(), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), features], ["label", "features"])
+
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 4000) -> QualityModel:
-    """Fit on at most ``per_class`` labelled documents of each class, the first 4096 bytes of each.
+    """Fit on the whole texts of at most ``per_class`` labelled documents of each class.
 
     Half of the sample trains the dictionaries; the other half calibrates the score, as a
     dictionary fits the texts it was made from too well. The classes' shares of all labelled
     documents set the balance of the score.
     """
-    sample = training_sample(docs, labels, label, per_class)
-    # Characters, not bytes, here: the driver receives 2 * per_class short pieces at most.
-    rows = sample.select(F.substring("text", 1, PIECE).alias("text"), "label").orderBy(F.xxhash64("text")).collect()
-    first, second = rows[::2], rows[1::2]
-    bad, good = (_dictionary([r.text for r in first if r.label == q], 112_640) for q in (0, 1))
-    features = _features([r.text for r in second], bad, good)
-    marks = np.array([r.label for r in second], float)
+    apart = held_out(0, of=2)
+    first = training_sample(docs, labels.where(~apart), label, per_class - per_class // 2)
+    second = training_sample(docs, labels.where(apart), label, per_class // 2)
+    # The driver reads the texts one partition at a time and keeps one batch of them.
+    rows = first.orderBy("label", F.xxhash64("text")).toLocalIterator()
+    made = {q: _dictionary((r.text for r in group), 112_640) for q, group in groupby(rows, lambda r: r.label)}
+    bad, good = made.get(0, b""), made.get(1, b"")
+    # Sizes are measured where the texts are; at most ``per_class`` short rows come back.
+    found = sorted(second.mapInArrow(_measured(bad, good), "label int, features array<double>").collect())
+    features = np.array([r.features for r in found], float).reshape(-1, 4)
+    marks = np.array([r.label for r in found], float)
     weights = fit_logistic(features, marks)
     shares = {r.value: r.n for r in labels.groupBy(F.col(label).alias("value")).agg(F.count("*").alias("n")).collect()}
     seen = np.bincount(marks.astype(int), minlength=2)
