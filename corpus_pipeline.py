@@ -1,8 +1,7 @@
 """From raw documents to training sequences: judge, clean, deduplicate, decontaminate, pack.
 
 Each stage takes (spark, documents, folder of tables) and works on everything its predecessor
-kept. All but the last return the columns of the documents table. Rows without a document id
-leave at the near-duplicate stage, as nothing could refer to them afterwards.
+kept. All but the last return the columns of the documents table.
 """
 
 from __future__ import annotations
@@ -36,10 +35,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once."""
-    groups = simhash.near_duplicates(docs, shingle=4, bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by a hash of all they hold, so those without an id or with a shared one
+    leave only if their text is a near-duplicate. Rows without an id come after all others.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, bits=4)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    members = rows.select("_row", "doc_id").distinct().join(groups, "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
