@@ -68,6 +68,7 @@ CSV_KEYWORDS = {
 def find_csv_export(spark: SparkSession, folder: str, name: str) -> str:
     """The first ``*.csv`` of ``folder`` in sorted order whose lower-cased stem contains the table's keyword.
 
+    Without such a file, the first folder named so that holds CSV part files; all its parts are read.
     Listing goes through the Hadoop file system of the session, so any supported
     storage works. No match is an error.
     """
@@ -75,11 +76,16 @@ def find_csv_export(spark: SparkSession, folder: str, name: str) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(conf)
-    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(path) if st.isFile())
+    found = list(fs.listStatus(path))
+    names = sorted(str(st.getPath().getName()) for st in found if st.isFile())
     for file_name in names:
         stem, ext = os.path.splitext(file_name)
         if ext.lower() == ".csv" and CSV_KEYWORDS[name] in stem.lower():
             return folder.rstrip("/") + "/" + file_name
+    for part_folder in sorted((st.getPath() for st in found if st.isDirectory()), key=lambda p: str(p.getName())):
+        if CSV_KEYWORDS[name] in str(part_folder.getName()).lower():
+            if any(".csv" in str(st.getPath().getName()).lower() for st in fs.listStatus(part_folder)):
+                return folder.rstrip("/") + "/" + str(part_folder.getName())
     raise FileNotFoundError(f"no CSV export containing '{CSV_KEYWORDS[name]}' in {folder}")
 
 
