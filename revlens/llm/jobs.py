@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, embedding_dedup, language_model, line_dedup, packing, quality, simhash, substring_dedup, token_counts, toxicity
+from revlens.llm import (
+    decontamination,
+    embedding_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from revlens.llm.labelled import held_out
 from revlens.llm.storage import new_folder
 from revlens.llm.tokens import read_ranks
@@ -100,3 +113,13 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     left = substring_dedup.drop_repeated_passages(docs, window=20)
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their first four principal components, each with variance one."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix takes each document when sources weigh 5, 2 and 1 in turn."""
+    return mixing.mix(_table(spark, folder, "documents"), weights=(5, 2, 1), most=3)
