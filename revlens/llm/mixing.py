@@ -54,19 +54,26 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
 def _pick_large(large: DataFrame) -> DataFrame:
     """Go through a source's large documents by rank and take each that fits what is still to be taken.
 
-    Fewer than 1 / LARGE documents of a source are large, so they fit in one row.
+    If half of the smallest one left over fits too, it is taken as well, which ends nearer to the
+    goal. Fewer than 1 / LARGE documents of a source are large, so they fit in one row.
     """
     listed = large.groupBy("source").agg(
         F.sort_array(F.collect_list(F.struct("rank", "doc_id", "size", "source_size", "target", "copies"))).alias("docs"),
         F.sum(F.col("share") * F.col("size")).alias("goal"),
     )
-    picked = F.expr(
-        "aggregate(docs, struct(goal AS left, array(false) AS picked), (acc, d) -> IF(d.size / 2D <= acc.left, "
+    taken = listed.selectExpr(
+        "source",
+        "docs",
+        "aggregate(docs, struct(goal AS left, array(false) AS picked), (acc, d) -> IF(d.size <= acc.left, "
         "struct(acc.left - d.size AS left, concat(acc.picked, array(true)) AS picked), "
-        "struct(acc.left AS left, concat(acc.picked, array(false)) AS picked))).picked"
+        "struct(acc.left AS left, concat(acc.picked, array(false)) AS picked))) AS taken",
     )
-    each = listed.select("source", "docs", picked.alias("picked")).select("source", F.posexplode("docs"), "picked")
-    return each.select("source", "col.*", F.get("picked", F.col("pos") + 1).alias("picked"))
+    over = taken.selectExpr(
+        "*", "array_min(transform(docs, (d, i) -> IF(get(taken.picked, i + 1), NULL, struct(d.size AS size, i AS at)))) AS smallest"
+    )
+    each = over.select("source", F.posexplode("docs"), "taken", "smallest")
+    also = F.coalesce((F.col("pos") == F.col("smallest.at")) & (F.col("smallest.size") / 2 <= F.col("taken.left")), F.lit(False))
+    return each.select("source", "col.*", (F.get("taken.picked", F.col("pos") + 1) | also).alias("picked"))
 
 
 def mix(
