@@ -39,8 +39,8 @@ def subscription_rollup(subscriptions: DataFrame, as_of: Column | None = None) -
     """Per account: subscriptions, open MRR and (with ``as_of``) summed whole subscription months."""
     aggs = [
         F.count(F.lit(1)).alias("total_subs"),
-        # Sum over open rows only: NULL when the account has no open subscription.
-        F.sum(F.when(F.col("end_date").isNull(), F.col("mrr_amount"))).alias("current_mrr"),
+        # Ended subscriptions give 0, so only accounts whose open ones all lack an amount have NULL.
+        F.sum(F.when(F.col("end_date").isNull(), F.col("mrr_amount")).otherwise(0)).alias("current_mrr"),
     ]
     if as_of is not None:
         months = whole_months(F.col("start_date"), F.coalesce(F.col("end_date"), as_of))
@@ -121,7 +121,8 @@ def account_360(
     """One row per account with subscription, usage, support and churn facts (SQL definitions).
 
     Usage, error, feature, ticket and escalation counts default to 0; subscription
-    facts, means, churn date and reason stay NULL when the account has none.
+    facts, means, churn date and reason stay NULL when the account has none. ``current_mrr``
+    is 0 when all subscriptions have ended.
     """
     out = _assemble(
         accounts,

@@ -15,7 +15,7 @@ always the survivor of exact-repeat removal, so keeping it directly gives the sa
 The aggregation is partial (map-side), so heavily repeated keys do not pile up in one task.
 
 Every cleaned frame keeps ``line_no`` as its last column; it gives file order to rules
-such as "first churn reason". Use :func:`typed_only` to drop it before publishing.
+such as "first churn reason". Use :func:`typed_only` to drop it before writing a table.
 """
 
 from __future__ import annotations
@@ -191,14 +191,26 @@ def repair_support_tickets(df: DataFrame) -> DataFrame:
     )
 
 
+def parent_keys(parent: DataFrame, parent_key: str, fk: str) -> DataFrame:
+    """The parent's keys, named ``fk``, for a join with its children.
+
+    A parent just deduplicated is already grouped by its key. Spark would join right after that
+    grouping, where it can't split a large key. As a new expression the keys are shuffled for
+    the join alone, and then it can.
+    """
+    return parent.select(F.concat(F.col(parent_key), F.lit("")).alias(fk))
+
+
 def drop_orphans(child: DataFrame, parent: DataFrame, fk: str, parent_key: str) -> DataFrame:
     """Keep child rows whose ``fk`` is a key of ``parent``.
 
+    Spark splits a key with very many rows over several tasks (see :func:`parent_keys`).
+
     The key leaves the join as a new expression. A later grouping by it then can't reuse the
     join's partitioning: rows are first totalled where they are, and only totals are shuffled,
     so a key that holds a large share of all rows is never gathered in one task.
     """
-    keys = parent.select(F.col(parent_key).alias(fk))
+    keys = parent_keys(parent, parent_key, fk)
     return child.join(keys, on=fk, how="left_semi").withColumn(fk, F.concat(F.col(fk), F.lit("")))
 
 

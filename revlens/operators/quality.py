@@ -18,6 +18,7 @@ from .cleaning import (
     csat_out_of_range,
     drop_header_rows,
     normalize_cells,
+    parent_keys,
     reversed_interval,
     type_accounts,
     type_churn_events,
@@ -83,7 +84,7 @@ def _count_if(df: DataFrame, cond: Column) -> DataFrame:
 
 def _with_parent_flag(child: DataFrame, parent: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows with ``_orphan``: true when the key is missing from the parent (a left join on distinct keys)."""
-    keys = parent.select(F.col(pk).alias(fk)).withColumn("_known", F.lit(True))
+    keys = parent_keys(parent, pk, fk).withColumn("_known", F.lit(True))
     return child.join(keys, fk, "left").withColumn("_orphan", F.col("_known").isNull())
 
 

@@ -29,13 +29,14 @@ from ..operators.cleaning import (
     type_feature_usage,
     type_subscriptions,
     type_support_tickets,
+    typed_only,
 )
-from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
+from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, SPEC_BY_NAME, SUBSCRIPTIONS, SUPPORT_TICKETS
 from ..sources import sinks
 from ..streaming import events as streams
 from . import jobs
 from .churn_model import ChurnRun
-from .tables import TYPED_LAYOUT_MARKER, DomainTables
+from .tables import CHURN_LINES, TYPED_LAYOUT_MARKER, DomainTables
 
 
 def output_root(spark: SparkSession, job: str, output_dir: str | None = None, source_dir: str | None = None) -> str:
@@ -76,24 +77,26 @@ def ingest_clean_tables(
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    # line_no travels with the written tables so file-order rules stay available downstream.
-    acc = write("accounts", type_accounts(dedup_export(raw["accounts"], ACCOUNTS)))
+    def write_table(name: str, df: DataFrame) -> DataFrame:
+        return write(name, typed_only(df, SPEC_BY_NAME[name]))
+
+    acc = write_table("accounts", type_accounts(dedup_export(raw["accounts"], ACCOUNTS)))
     sub_t = type_subscriptions(dedup_export(raw["subscriptions"], SUBSCRIPTIONS))
-    sub = write("subscriptions", drop_orphans(repair_subscriptions(sub_t), acc, "account_id", "account_id"))
+    sub = write_table("subscriptions", drop_orphans(repair_subscriptions(sub_t), acc, "account_id", "account_id"))
     fu_t = type_feature_usage(dedup_export(raw["feature_usage"], FEATURE_USAGE))
-    fu = write("feature_usage", drop_orphans(repair_feature_usage(fu_t), sub, "subscription_id", "subscription_id"))
+    fu = write_table("feature_usage", drop_orphans(repair_feature_usage(fu_t), sub, "subscription_id", "subscription_id"))
     st_t = type_support_tickets(dedup_export(raw["support_tickets"], SUPPORT_TICKETS))
-    st = write("support_tickets", drop_orphans(repair_support_tickets(st_t), acc, "account_id", "account_id"))
+    st = write_table("support_tickets", drop_orphans(repair_support_tickets(st_t), acc, "account_id", "account_id"))
     ce_t = type_churn_events(dedup_export(raw["churn_events"], CHURN_EVENTS))
-    ce = write("churn_events", drop_orphans(ce_t, acc, "account_id", "account_id"))
+    ce = write_table("churn_events", drop_orphans(ce_t, acc, "account_id", "account_id"))
+    write(CHURN_LINES, ce_t.select("churn_event_id", "line_no"))
 
     clean = CleanTables(acc, sub, fu, st, ce, sub_t, fu_t, st_t, ce_t)
     log = quality.issue_log(raw, clean)
     log.write.mode("overwrite").option("header", True).csv(os.path.join(out, "issue_log"))
-    # The event feed goes alongside as given, and a marker lets every report open the folder.
-    if source_format == "parquet":
-        t.product_events.write.mode("overwrite").parquet(os.path.join(out, "product_events"))
-    spark.createDataFrame([("typed",)], "layout string").write.mode("overwrite").json(os.path.join(out, TYPED_LAYOUT_MARKER))
+    # A marker lets every report open the folder and find the event feed, which needs no cleaning.
+    marker = spark.createDataFrame([("typed", source_dir)], "layout string, source string")
+    marker.write.mode("overwrite").json(os.path.join(out, TYPED_LAYOUT_MARKER))
 
     rows = [(s.name, clean.table(s.name).count()) for s in EXPORT_SPECS]
     return spark.createDataFrame(rows, "table_name string, rows_out bigint")
@@ -159,7 +162,8 @@ def load_relational_database(
     pass a real database URL and driver properties in production.
     """
     props = properties or {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    return sinks.write_jdbc(spark, _six_tables(DomainTables.open(spark, source_dir)), url, props)
+    t = DomainTables.open(spark, source_dir).materialize(*(s.name for s in EXPORT_SPECS))
+    return sinks.write_jdbc(spark, _six_tables(t), url, props)
 
 
 def register_bi_views(spark: SparkSession, source_dir: str, as_of=None, database: str = "revlens") -> DataFrame:

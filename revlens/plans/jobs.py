@@ -30,7 +30,9 @@ def _account_360(t: DomainTables, as_of=None) -> DataFrame:
 
 def _account_features(t: DomainTables) -> DataFrame:
     t.materialize("accounts", "subscriptions")
-    return acc_ops.account_features(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events)
+    return acc_ops.account_features(
+        t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events_in_order
+    )
 
 
 # ---------------------------------------------------------------- cleaned tables

@@ -53,6 +53,8 @@ class RawExports(Mapping):
 
 # Marker folder that ``ingest_clean_tables`` writes next to the typed tables it produces.
 TYPED_LAYOUT_MARKER = "_revlens_typed_tables"
+# Table of the export line of each churn event, which decides an account's first churn reason.
+CHURN_LINES = "churn_event_lines"
 
 
 class DomainTables:
@@ -112,6 +114,11 @@ class DomainTables:
     def churn_events(self) -> DataFrame:
         return cl.drop_orphans(self.churn_events_typed, self.accounts, "account_id", "account_id")
 
+    @property
+    def churn_events_in_order(self) -> DataFrame:
+        """Churn events with ``line_no``, their order in the export."""
+        return self.churn_events
+
     @cached_property
     def clean(self) -> cl.CleanTables:
         return cl.CleanTables(
@@ -157,7 +164,7 @@ class DomainTables:
 
 
 class TypedTables(DomainTables):
-    """Tables already cleaned and written by the ingest job (typed columns plus ``line_no``).
+    """Tables already cleaned and written by the ingest job, with exactly their declared columns.
 
     Reports read them directly, so a nightly run cleans the raw text once. Audits of the
     raw exports (issue log, checks before repair) need the raw folder instead.
@@ -192,9 +199,16 @@ class TypedTables(DomainTables):
     def churn_events(self) -> DataFrame:
         return self._read("churn_events")
 
+    @property
+    def churn_events_in_order(self) -> DataFrame:
+        """Churn events with their export line, which the ingest job keeps in a table of its own."""
+        return self.churn_events.join(self._read(CHURN_LINES), "churn_event_id")
+
     @cached_property
     def product_events(self) -> DataFrame:
-        return self._read("product_events")
+        """The feed that the ingest job was given; it is read where it lies."""
+        origin = self.spark.read.json(f"{self.source_dir.rstrip('/')}/{TYPED_LAYOUT_MARKER}").first()["source"]
+        return read_product_events(self.spark, origin)
 
     @property
     def subscriptions_typed(self) -> DataFrame:

@@ -92,9 +92,9 @@ def find_csv_export(spark: SparkSession, folder: str, name: str) -> str:
 def read_raw_csv(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
     """A headed CSV export, every cell read as text.
 
-    Headers are trimmed, lower-cased and spaces become underscores. ``line_no`` is an
-    orderable position in file order: (file, split start, row within split), taken on
-    the scan itself. Set ``multiline`` when quoted cells hold line breaks; such files
+    Headers are trimmed, lower-cased and spaces become underscores. ``line_no`` is the file's
+    own column of that name, or else an orderable position in file order: (file, split start,
+    row within split), taken on the scan itself. Set ``multiline`` when quoted cells hold line breaks; such files
     cannot be split.
     """
     spec = SPEC_BY_NAME[name]
@@ -111,7 +111,10 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, multiline: bool = Fa
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    with_pos = renamed.select("*", position.alias("line_no"))
+    if "line_no" in renamed.columns:
+        with_pos = renamed.withColumn("line_no", F.col("line_no").cast("bigint"))
+    else:
+        with_pos = renamed.select("*", position.alias("line_no"))
     spec_cols = set(spec.columns)
     present = [c for c in with_pos.columns if c in spec_cols]
     if spec.key not in present:
