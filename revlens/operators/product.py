@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean, pct_half_up
+from .periods import every_period
 
 # Relative standard deviation of the approximate distinct counts: 1%, so a 5% error is five deviations.
 APPROX_RSD = 0.01
@@ -187,3 +188,29 @@ def feature_adoption_trend(feature_usage: DataFrame, subscriptions: DataFrame) -
             F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_usage"),
         )
     )
+
+
+def active_account_trend(product_events: DataFrame) -> DataFrame:
+    """Distinct accounts active on each day, in the 7 and in the 30 days that end with it.
+
+    An account counts in a window from a day of activity until the window has left its last such
+    day behind. These spans are merged where they overlap, and only their ends are added up, so
+    events aren't copied to every window that holds them.
+    """
+    days = product_events.where("event_ts IS NOT NULL").select("account_id", F.col("event_ts").cast("date").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("account_id").orderBy("day"))
+    days = days.withColumn("next", following)
+    steps = [F.struct(F.col("day").alias("at"), F.col("day").alias("event_day"), *[F.lit(1).alias(f"w{n}") for n in (1, 7, 30)])]
+    for width in (1, 7, 30):
+        # A span ends after its width, or where the next one of the account takes over.
+        end = F.least(F.date_add("day", width), "next")
+        parts = [F.lit(-1 if n == width else 0).alias(f"w{n}") for n in (1, 7, 30)]
+        steps.append(F.struct(end.alias("at"), F.lit(None).cast("date").alias("event_day"), *parts))
+    totals = days.select(F.inline(F.array(*steps))).groupBy("at").agg(
+        F.min("event_day").alias("first"), F.max("event_day").alias("last"), *[F.sum(f"w{n}").alias(f"w{n}") for n in (1, 7, 30)]
+    )
+    every = every_period(totals, "at", "first", "last", "DAY")
+    # One row per day.
+    so_far = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = every.select(F.col("at").alias("day"), *[F.sum(f"w{n}").over(so_far).alias(f"active_{n}d") for n in (1, 7, 30)])
+    return active.where("active_30d > 0").withColumn("stickiness_pct", 100 * F.col("active_1d") / F.col("active_30d"))

@@ -6,7 +6,7 @@ a join between two large inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean, pct_half_up, ratio_half_up, whole_months
@@ -65,6 +65,37 @@ def cohort_retention_days(account_features: DataFrame, as_of: Column, offsets=OF
     ).select("cohort_month", "cohort_size", "months_since_signup", "retained_pct")
 
 
+def survival_by_plan(accounts: DataFrame, churn_events: DataFrame, as_of: Column) -> DataFrame:
+    """Share of each plan's customers still there after every month of life (product-limit estimate).
+
+    Customers who haven't churned by ``as_of`` count as long as they were watched. Those who churned
+    before they signed up are left out.
+    """
+    j = accounts.where(F.col("signup_date") <= as_of).select("account_id", "signup_date", "plan_tier")
+    j = j.join(first_churn(churn_events), "account_id", "left")
+    j = j.withColumn("churn_date", F.when(F.col("churn_date") <= as_of, F.col("churn_date")))
+    j = j.where("churn_date IS NULL OR churn_date >= signup_date")
+    life = whole_months(F.col("signup_date"), F.coalesce("churn_date", as_of)).cast("int")
+    ended = j.groupBy("plan_tier", life.alias("month")).agg(
+        F.count(F.lit(1)).alias("ended"), F.count("churn_date").alias("churned")
+    )
+    # One row per plan and month of life from here on; months in which no life ended are filled in.
+    later = Window.partitionBy("plan_tier").orderBy("month")
+    gap = ended.withColumn("previous", F.coalesce(F.lag("month").over(later), F.lit(-1)))
+    months = gap.select("plan_tier", F.explode(F.sequence(F.col("previous") + 1, "month")).alias("t"), "month", "ended", "churned")
+    own = F.col("t") == F.col("month")
+    months = months.select(
+        "plan_tier",
+        F.col("t").alias("month"),
+        F.when(own, F.col("ended")).otherwise(0).alias("ended"),
+        F.when(own, F.col("churned")).otherwise(0).alias("churned"),
+    )
+    at_risk = F.sum("ended").over(later.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    months = months.withColumn("at_risk", at_risk)
+    stay = F.product(1 - F.col("churned") / F.col("at_risk")).over(later.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.select("plan_tier", "month", "at_risk", "churned", (100 * stay).alias("survival_pct"))
+
+
 def lifetime_by_plan(accounts: DataFrame, churn_events: DataFrame, as_of: Column) -> DataFrame:
     """Mean whole-month lifetime per plan (negatives kept), 1 place; ``accounts`` counts the whole plan."""
     life = account_lifetimes(accounts, churn_events, as_of)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_mean, pct_half_up, ratio_half_up
+from .periods import every_period
 
 MONEY = "decimal(22,2)"
 
@@ -31,27 +32,27 @@ def monthly_mrr(subscriptions: DataFrame) -> DataFrame:
     subs = subscriptions.select(
         _month("start_date").alias("sm"), _month("end_date").alias("em"), F.col("mrr_amount").alias("mrr")
     )
-    spine = subs.agg(F.min("sm").alias("lo"), F.max("sm").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
-    )
     # Each subscription emits a start event and an end event; one pass over the table.
     events = F.array(
         F.struct(F.col("sm").alias("m"), F.col("mrr").alias("delta"), F.col("mrr").alias("new"),
-                 F.lit(None).cast("decimal(12,2)").alias("churned")),
+                 F.lit(None).cast("decimal(12,2)").alias("churned"), F.col("sm").alias("started")),
         F.struct(F.col("em").alias("m"), F.when(F.col("sm").isNotNull(), -F.col("mrr")).alias("delta"),
-                 F.lit(None).cast("decimal(12,2)").alias("new"), F.col("mrr").alias("churned")),
+                 F.lit(None).cast("decimal(12,2)").alias("new"), F.col("mrr").alias("churned"),
+                 F.lit(None).cast("date").alias("started")),
     )
     movement = (
         subs.select(F.inline(events))
         .filter(F.col("m").isNotNull())
         .groupBy("m")
-        .agg(F.sum("delta").alias("delta"), F.sum("new").alias("new"), F.sum("churned").alias("churned"))
+        .agg(F.sum("delta").alias("delta"), F.sum("new").alias("new"), F.sum("churned").alias("churned"),
+             F.min("started").alias("first"), F.max("started").alias("last"))
     )
-    by_month = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = spine.join(movement, spine.month_start == movement.m, "left")
+    # Ends before the first start month belong to rows without a start and change no active MRR.
+    months = every_period(movement, "m", "first", "last", "MONTH")
+    by_month = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = F.lit(0).cast(MONEY)
-    return joined.select(
-        "month_start",
+    return months.select(
+        F.col("m").alias("month_start"),
         F.coalesce(F.sum("delta").over(by_month), zero).cast(MONEY).alias("active_mrr"),
         F.coalesce(F.col("new"), zero).cast(MONEY).alias("new_mrr"),
         F.coalesce(F.col("churned"), zero).cast(MONEY).alias("churned_mrr"),

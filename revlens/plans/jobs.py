@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import accounts as acc_ops
-from ..operators import churn, product, quality, retention, revenue, support
+from ..operators import churn, movement, product, quality, retention, revenue, support
 from ..operators.cleaning import drop_orphans, typed_only
 from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from .tables import DomainTables
@@ -448,3 +448,26 @@ def ticket_csat_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     t = DomainTables.open(spark, source_dir)
     return support.ticket_csat_bands(t.support_tickets, t.accounts)
 
+
+# ---------------------------------------------------------------- revenue and customers over time
+
+
+def mrr_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly MRR from opening to closing by new, expansion, reactivation, contraction and churn."""
+    return movement.mrr_bridge(DomainTables.open(spark, source_dir).subscriptions)
+
+
+def revenue_retention_by_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net and gross revenue retention of each starting cohort, month by month."""
+    return movement.revenue_retention_by_cohort(DomainTables.open(spark, source_dir).subscriptions)
+
+
+def survival_by_plan(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Share of customers still there after each month of life, per plan."""
+    t = DomainTables.open(spark, source_dir)
+    return retention.survival_by_plan(t.accounts, t.churn_events, _as_of(t, as_of))
+
+
+def active_account_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily, weekly and monthly active accounts and their ratio."""
+    return product.active_account_trend(DomainTables.open(spark, source_dir).product_events)
