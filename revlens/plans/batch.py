@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc_ops
-from ..operators import churn, product, quality, retention, revenue
+from ..operators import churn, product, quality, rejects, retention, revenue
 from ..operators import events as event_ops
 from ..operators.cleaning import (
     CleanTables,
@@ -31,7 +31,7 @@ from ..operators.cleaning import (
     type_support_tickets,
     typed_only,
 )
-from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, SPEC_BY_NAME, SUBSCRIPTIONS, SUPPORT_TICKETS
+from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, FOREIGN_KEYS, SPEC_BY_NAME, SUBSCRIPTIONS, SUPPORT_TICKETS
 from ..sources import sinks
 from ..streaming import events as streams
 from . import jobs
@@ -141,6 +141,20 @@ def write_issue_log(spark: SparkSession, source_dir: str, output_dir: str | None
     return spark.read.schema(log.schema).option("header", True).csv(out)
 
 
+def write_rejected_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every raw row that cleaning removes, by table, and return where it was and why it went."""
+    out = output_root(spark, "rejected_rows", output_dir, source_dir)
+    t = DomainTables(spark, source_dir).materialize("accounts", "subscriptions")
+    parents = {child: (getattr(t, parent), fk, key) for child, fk, parent, key in FOREIGN_KEYS}
+    result = None
+    for spec in EXPORT_SPECS:
+        path = os.path.join(out, spec.name)
+        rejects.rejected_rows(t.raw[spec.name], spec, *parents.get(spec.name, ())).write.mode("overwrite").parquet(path)
+        rows = spark.read.parquet(path).select(F.lit(spec.name).alias("table_name"), "line_no", "issue", "first_line_no")
+        result = rows if result is None else result.union(rows)
+    return result
+
+
 # ---------------------------------------------------------------- publishing and loading
 
 
