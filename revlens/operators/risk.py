@@ -11,11 +11,12 @@ training rows are scored too.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,6 @@ NUMERIC_FEATURES = (
     "features_used", "tickets", "avg_csat", "avg_resolution_hrs", "escalations",
 )
 CATEGORICAL_FEATURES = ("plan_tier", "industry", "referral_source", "country")
-# Guard against one-hot widths no tree model can use; the level list rides along every row.
-MAX_ONE_HOT_LEVELS = 10_000
 
 
 # ---------------------------------------------------------------- features
@@ -74,18 +73,13 @@ def impute_medians(account_features: DataFrame, cols=NUMERIC_FEATURES) -> DataFr
 def category_levels(account_features: DataFrame, cols=CATEGORICAL_FEATURES) -> list[tuple[str, str]]:
     """The one-hot levels: every distinct non-NULL value of each column except the least in byte order.
 
-    The list is small (bounded by category cardinality, checked against
-    :data:`MAX_ONE_HOT_LEVELS`) and becomes the model's column set, so it is brought
-    to the driver once.
+    The list names the model's features, so it is brought to the driver once. Rows carry only
+    their own values, however many levels there are.
     """
     long = account_features.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("value")) for c in cols]))
     ).filter(F.col("value").isNotNull())
-    distinct = long.distinct()
-    n = distinct.count()
-    if n > MAX_ONE_HOT_LEVELS:
-        raise ValueError(f"{n} category levels exceed the one-hot limit of {MAX_ONE_HOT_LEVELS}")
-    rows = distinct.collect()
+    rows = long.distinct().collect()
     by_col: dict[str, list[str]] = {}
     for r in rows:
         by_col.setdefault(r["col"], []).append(r["value"])
@@ -96,17 +90,13 @@ def category_levels(account_features: DataFrame, cols=CATEGORICAL_FEATURES) -> l
     return levels
 
 
-def feature_frame(account_features: DataFrame, levels: list[tuple[str, str]], cols=NUMERIC_FEATURES) -> DataFrame:
-    """Wide feature frame: account columns, imputed numerics and one 0/1 column per level."""
+def feature_frame(account_features: DataFrame, cols=NUMERIC_FEATURES) -> DataFrame:
+    """Account columns, among them the categories, and imputed numeric facts."""
     imputed = impute_medians(account_features, cols)
     base = account_features.select(
         "account_id", "account_name", "plan_tier", "industry", "referral_source", "country", "current_mrr", "churn_flag"
     ).withColumnRenamed("current_mrr", "_current_mrr")
-    j = base.join(imputed, "account_id")
-    # Level columns get positional names: values such as 'US' and 'us' would collide
-    # under case-insensitive column resolution.
-    onehot = [F.when(F.col(c) == v, 1.0).otherwise(0.0).alias(f"_level_{i}") for i, (c, v) in enumerate(levels)]
-    return j.select("*", *onehot)
+    return base.join(imputed, "account_id")
 
 
 def feature_names(levels: list[tuple[str, str]], cols=NUMERIC_FEATURES) -> list[str]:
@@ -114,20 +104,16 @@ def feature_names(levels: list[tuple[str, str]], cols=NUMERIC_FEATURES) -> list[
     return list(cols) + [f"{c}_{v}" for c, v in levels]
 
 
-def feature_columns(levels: list[tuple[str, str]], cols=NUMERIC_FEATURES) -> list[str]:
-    """Column names of the features in :func:`feature_frame`, in model order."""
-    return list(cols) + [f"_level_{i}" for i in range(len(levels))]
-
-
 def encode_categories(account_features: DataFrame) -> DataFrame:
     """The feature matrix in long form: one (account_id, feature, value) row per account and feature."""
     levels = category_levels(account_features)
-    wide = feature_frame(account_features, levels)
-    pairs = zip(feature_names(levels), feature_columns(levels))
-    return wide.select(
-        "account_id",
-        F.inline(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(c).alias("value")) for n, c in pairs])),
-    )
+    listed = json.dumps([{"col": c, "value": v, "feature": n} for (c, v), n in zip(levels, feature_names(levels, ()), strict=True)])
+    known = F.from_json(F.lit(listed), "array<struct<col:string,value:string,feature:string>>")
+    mine = F.create_map(*[e for c in CATEGORICAL_FEATURES for e in (F.lit(c), F.col(c))])
+    same = lambda level: F.coalesce(mine[level["col"]] == level["value"], F.lit(False)).cast("double")
+    onehot = F.transform(known, lambda level: F.struct(level["feature"].alias("feature"), same(level).alias("value")))
+    numbers = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in NUMERIC_FEATURES])
+    return feature_frame(account_features).select("account_id", F.inline(F.concat(numbers, onehot)))
 
 
 # ---------------------------------------------------------------- split
@@ -155,19 +141,34 @@ def stratified_split(accounts: DataFrame, test_size: float = 0.25, seed: int = 4
 
 @dataclass
 class ChurnModel:
-    model: GBTClassificationModel | PipelineModel
-    levels: list[tuple[str, str]]
+    model: GBTClassificationModel
+    encoder: PipelineModel
     names: list[str]
 
     def score(self, features: DataFrame) -> DataFrame:
-        assembled = _assembler(feature_columns(self.levels)).transform(features)
-        return self.model.transform(assembled).withColumn(
+        return self.model.transform(self.encoder.transform(features)).withColumn(
             "churn_probability", vector_to_array(F.col("probability"))[1]
         )
 
 
-def _assembler(names: list[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
+def _encoder(features: DataFrame, levels: list[tuple[str, str]]) -> PipelineModel:
+    """Sparse one-hot vectors after the numeric facts; NULL and a column's least value have no entry."""
+    by_col = {c: [v for col, v in levels if col == c] for c in CATEGORICAL_FEATURES}
+    by_col = {c: values for c, values in by_col.items() if values}
+    inputs = list(NUMERIC_FEATURES)
+    stages = []
+    if by_col:
+        places, vectors = [f"_{c}_place" for c in by_col], [f"_{c}_levels" for c in by_col]
+        stages = [
+            *[
+                StringIndexerModel.from_labels(values, inputCol=c, outputCol=f"_{c}_place", handleInvalid="keep")
+                for c, values in by_col.items()
+            ],
+            OneHotEncoder(inputCols=places, outputCols=vectors),
+        ]
+        inputs += vectors
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
+    return Pipeline(stages=stages).fit(features)
 
 
 def train_churn_model(
@@ -183,14 +184,15 @@ def train_churn_model(
     if classes < 2:
         return None
     names = feature_names(levels)
-    data = _assembler(feature_columns(levels)).transform(train).select("features", F.col("label").cast("double").alias("label"))
+    encoder = _encoder(train, levels)
+    data = encoder.transform(train).select("features", F.col("label").cast("double").alias("label"))
     data = data.persist()
     gbt = GBTClassifier(
         featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed
     )
     model = gbt.fit(data)
     data.unpersist()
-    return ChurnModel(model, levels, names)
+    return ChurnModel(model, encoder, names)
 
 
 def score_accounts(model: ChurnModel, features: DataFrame) -> DataFrame:
@@ -223,6 +225,9 @@ def mrr_at_risk_total(scored: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- evaluation
 
 
+_SHIFT = 10**18  # more than any number of rows
+
+
 def _score_counts(test_scores: DataFrame) -> DataFrame:
     return test_scores.groupBy(F.col("churn_probability").alias("p")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
@@ -231,8 +236,11 @@ def _score_counts(test_scores: DataFrame) -> DataFrame:
 
 def roc_curve(test_scores: DataFrame) -> DataFrame:
     """Per distinct probability t: share of negatives and of positives scoring at least t."""
-    counts = _score_counts(test_scores)
-    below = prefix_before(prefix_before(counts, ["p"], "pos", "pos_lt"), ["p"], "neg", "neg_lt")
+    # Both counts in one number per score, so that one sort gives both sums of what lies below.
+    counts = _score_counts(test_scores).withColumn("both", F.col("pos").cast("decimal(38,0)") * _SHIFT + F.col("neg"))
+    below = prefix_before(counts, ["p"], "both", "both_lt").withColumns(
+        {"pos_lt": F.expr(f"both_lt div {_SHIFT}"), "neg_lt": F.expr(f"CAST(both_lt % {_SHIFT} AS BIGINT)")}
+    )
     totals = counts.agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     j = below.crossJoin(F.broadcast(totals))  # one-row totals
     return j.select(

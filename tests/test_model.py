@@ -47,3 +47,24 @@ def test_medians(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, 5.0), (4.0, None)], "x double, y double")
     got = {r.name: r.median for r in risk.column_medians(df, ("x", "y")).collect()}
     assert got == {"x": 2.5, "y": 5.0}
+
+
+def test_any_number_of_category_levels(spark):
+    """More countries than rows could carry as columns; made-up names, one of them differing only in case."""
+    facts = [f"CAST(id % {n} AS DOUBLE) AS {c}" for n, c in enumerate(risk.NUMERIC_FEATURES, 2)]
+    accounts = spark.range(12_000).selectExpr(
+        "concat('A', id) AS account_id", "'n' AS account_name", "IF(id % 2 = 0, 'Pro', 'pro') AS plan_tier",
+        "IF(id % 3 = 0, NULL, 'x') AS industry", "'web' AS referral_source", "concat('C', id) AS country",
+        "CAST(id % 2 AS TINYINT) AS churn_flag", *facts,
+    )
+    levels = risk.category_levels(accounts)
+    assert len(levels) == 12_000 and ("plan_tier", "pro") in levels
+    data = risk.feature_frame(accounts).withColumn("label", F.col("churn_flag"))
+    model = risk.train_churn_model(data, levels, max_iter=1)
+    assert model.model.numFeatures == len(model.names) == len(risk.NUMERIC_FEATURES) + 12_000
+    wrong = model.score(data).where((F.col("churn_probability") > 0.5).cast("int") != F.col("label"))
+    assert wrong.count() == 0
+    some = risk.encode_categories(accounts.where("account_id IN ('A1', 'A2', 'A3')"))
+    got = {(r.account_id, r.feature): r.value for r in some.collect()}
+    assert len(got) == 3 * (len(risk.NUMERIC_FEATURES) + 3)
+    assert [got[a, "plan_tier_pro"] for a in ("A1", "A2", "A3")] == [1.0, 0.0, 1.0] and got["A2", "country_C2"] == 1.0
