@@ -15,12 +15,10 @@ from revlens.llm import (
     quality,
     simhash,
     substring_dedup,
-    token_counts,
     toxicity,
     whitening,
 )
 from revlens.llm.labelled import held_out
-from revlens.llm.storage import new_folder
 from revlens.llm.tokens import read_ranks
 
 
@@ -65,18 +63,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(_table(spark, folder, "documents"), read_ranks())
 
 
-def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one committed load of all documents."""
-    docs = _table(spark, folder, "documents").withColumn("sign", F.lit(1))
-    rollup = token_counts.TokenRollup(spark, new_folder(spark, "token-totals"))
-    rollup.commit("first-load", token_counts.signed_counts(docs, read_ranks(), tokenizer="byte_bpe_50k"))
-    return rollup.totals()
-
-
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats ten or more consecutive words of a benchmark item."""
+    """How much of every document repeats ten or more consecutive words of a benchmark item.
+
+    Items whose words only stand near each other there are in ``near_item_ids``.
+    """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    marked = decontamination.find_contamination(docs, _table(spark, folder, "benchmark"), length=10)
+    marked = decontamination.find_contamination(docs, _table(spark, folder, "benchmark"), length=10, within=12)
     return marked.select(
         "doc_id",
         "n_words",
@@ -84,6 +77,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "near_item_ids",
     )
 
 

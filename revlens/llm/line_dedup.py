@@ -106,7 +106,8 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3
     runs = LineRuns()
     for number in range(batches):
         runs.add(lines.where(batch == number))
-    index = runs.repeated(min_docs).select(F.col("key").alias("_key"), "last_id")
+    # Saved first: a join right above the grouping by line could not split one that very many share.
+    index = save(runs.repeated(min_docs).select(F.col("key").alias("_key"), "last_id"), "repeated-lines")
     later = (lines["key"] == index["_key"]) & (lines["doc_id"] < index["last_id"])
     gone = lines.join(index, later, "left_semi").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("key").alias("_held")

@@ -2,7 +2,8 @@
 
 All windows of a fixed number of words are compared by hash. The rarest-looking word triple
 of a window (the one with the smallest hash) names its bucket, so equal windows meet, and
-neighbouring windows mostly travel together as one run. Windows that repeat inside the texts
+neighbouring windows mostly travel together as one run. A triple that very many windows share
+would fill its bucket; such buckets are dealt again by the windows' own hashes. Windows that repeat inside the texts
 a task has just read are settled there, so a passage that very many documents share reaches
 its bucket once for each such stretch of text.
 """
@@ -57,24 +58,74 @@ def _runs(docs: np.ndarray, starts: np.ndarray, *same: np.ndarray) -> tuple[np.n
     return first, np.diff(np.concatenate([first, [len(docs)]]))
 
 
-def _deal(window: int, buckets: int):
-    def settle(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[dict]:
-        found, docs, starts = (np.concatenate(x) for x in zip(*held, strict=True))
-        n = len(found) - window + 1
-        if n <= 0:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes of some texts at a time, each with its document and its place there."""
+    held, size = [], 0
+    for batch in batches:
+        for part in words.slices(batch, "text"):
+            data, borders = words.text_bytes(part.column("text"))
+            starts, ends = words.word_borders(data, borders)
+            text = np.searchsorted(borders, starts, side="right") - 1
+            place = np.arange(len(starts)) - np.searchsorted(starts, borders[:-1])[text]
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
+            held.append((words.word_hashes(data, starts, ends), ids[text], place))
+            size += len(starts)
+            if size > STRETCH:
+                yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+                held, size = [], 0
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held, strict=True))
+
+
+def _buckets_of(found: np.ndarray, docs: np.ndarray, starts: np.ndarray, window: int, buckets: int):
+    """The bucket of each window of a stretch, and which of them lie in one text."""
+    n = max(len(found) - window + 1, 0)
+    if not n:
+        return np.empty(0, np.int64), np.empty(0, bool)
+    triples = _rolling(found, min(3, window))
+    lowest = np.lib.stride_tricks.sliding_window_view(triples, window - min(3, window) + 1).min(axis=1)
+    # A window lies in one text if its last word has the same text's next place.
+    whole = (docs[:n] == docs[window - 1 :]) & (starts[window - 1 :] - starts[:n] == window - 1)
+    return (words.mix(lowest) % np.uint64(buckets)).astype(np.int64), whole
+
+
+def _sizes(window: int, buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            bucket, whole = _buckets_of(*stretch, window, buckets)
+            found, n = np.unique(bucket[whole], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["bucket", "n"])
+
+    return run
+
+
+def large_buckets(ids: DataFrame, window: int, buckets: int) -> dict[int, int]:
+    """Parts to deal each bucket into that would get several times its share of windows.
+
+    A bucket is large only if it holds BUCKET_BYTES / 2 windows, which bounds their number.
+    """
+    sizes = ids.mapInArrow(_sizes(window, buckets), "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return {r.bucket: r.n // (BUCKET_BYTES // 4) for r in sizes.where(F.col("n") > BUCKET_BYTES // 2).collect()}
+
+
+def _deal(window: int, buckets: int, large: dict[int, int]):
+    parts = np.array(list(large.items()) or [(-1, 1)], np.int64)
+    parts = parts[np.argsort(parts[:, 0])]
+
+    def settle(found: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> Iterator[dict]:
+        bucket, whole = _buckets_of(found, docs, starts, window, buckets)
+        if not len(bucket):
             return
-        hashes = _rolling(found, window)
-        triples = _rolling(found, min(3, window))
-        lowest = np.lib.stride_tricks.sliding_window_view(triples, window - min(3, window) + 1).min(axis=1)
-        # A window lies in one text if its last word has the same text's next place.
-        whole = (docs[:n] == docs[window - 1 :]) & (starts[window - 1 :] - starts[:n] == window - 1)
-        hashes, lowest, docs, starts = hashes[whole], lowest[whole], docs[:n][whole], starts[:n][whole]
+        n = len(bucket)
+        hashes, bucket, docs, starts = _rolling(found, window)[whole], bucket[whole], docs[:n][whole], starts[:n][whole]
+        at = np.minimum(np.searchsorted(parts[:, 0], bucket), len(parts) - 1)
+        split = np.where(parts[at, 0] == bucket, parts[at, 1], 1).astype(np.uint64)
+        bucket = bucket + buckets * (hashes % split).astype(np.int64)
         later = _later(hashes, docs, starts)
         first, sizes = _runs(docs[later], starts[later])
         if len(first):  # already settled: no hashes
             yield {"bucket": int(found[0] % np.uint64(buckets)), "docs": docs[later][first], "starts": starts[later][first], "sizes": sizes, "hashes": []}
-        hashes, docs, starts = hashes[~later], docs[~later], starts[~later]
-        bucket = (words.mix(lowest[~later]) % np.uint64(buckets)).astype(np.int64)
+        hashes, docs, starts, bucket = hashes[~later], docs[~later], starts[~later], bucket[~later]
         first, sizes = _runs(docs, starts, bucket)
         order = np.argsort(bucket[first], kind="stable")
         first, sizes = first[order], sizes[order]
@@ -85,28 +136,12 @@ def _deal(window: int, buckets: int):
             part = slice(ends[a] - sizes[a], ends[b - 1])
             yield {"bucket": int(bucket[first[a]]), "docs": docs[first[a:b]], "starts": starts[first[a:b]], "sizes": sizes[a:b], "hashes": hashes[part]}
 
-    def rows(held: list) -> pa.RecordBatch:
-        made = list(settle(held))
-        columns = [pa.array([r["bucket"] for r in made], pa.int64())]
-        columns += [pa.array([np.asarray(r[c], k).tobytes() for r in made], pa.binary()) for c, k in _KINDS.items()]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", *_KINDS])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part in words.slices(batch, "text"):
-                data, borders = words.text_bytes(part.column("text"))
-                starts, ends = words.word_borders(data, borders)
-                text = np.searchsorted(borders, starts, side="right") - 1
-                place = np.arange(len(starts)) - np.searchsorted(starts, borders[:-1])[text]
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                held.append((words.word_hashes(data, starts, ends), ids[text], place))
-                size += len(starts)
-                if size > STRETCH:
-                    yield rows(held)
-                    held, size = [], 0
-        if held:
-            yield rows(held)
+        for stretch in _stretches(batches):
+            made = list(settle(*stretch))
+            columns = [pa.array([r["bucket"] for r in made], pa.int64())]
+            columns += [pa.array([np.asarray(r[c], k).tobytes() for r in made], pa.binary()) for c, k in _KINDS.items()]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", *_KINDS])
 
     return run
 
@@ -162,7 +197,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     docs = docs.drop("n_words", "n_removed", "_gone", "_id").withColumn("text", F.col("text").cast("string"))
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     size = ids.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    runs = ids.mapInArrow(_deal(window, size // BUCKET_BYTES + 1), _RUNS)
+    buckets = size // BUCKET_BYTES + 1
+    runs = ids.mapInArrow(_deal(window, buckets, large_buckets(ids, window, buckets)), _RUNS)
     repeated = save(runs.groupBy("bucket").applyInArrow(_settle, "id long, start long, size long"), "repeated-runs")
     gone = repeated.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start", "size")).alias("_gone"))
     joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left").drop("_id")

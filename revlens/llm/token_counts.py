@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.tokens import encoder
+from revlens.sources.raw import path_exists
 
 _KEYS = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -46,9 +47,8 @@ def signed_counts(changes: DataFrame, ranks: bytes, tokenizer: str) -> DataFrame
 class TokenRollup:
     """Totals in a shared folder, as the sum of committed batches.
 
-    Each batch is a folder of its own that becomes visible when it is complete. Committing the
-    same batch again, after a failure or by mistake, writes the same folder and so changes
-    nothing.
+    Each batch is a folder of its own that becomes visible when it is complete. Committing a
+    batch of the same name again changes nothing; after a failure it writes the folder anew.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -56,6 +56,8 @@ class TokenRollup:
 
     def commit(self, batch: str, deltas: DataFrame) -> None:
         """Add a batch, named by the caller, once."""
+        if path_exists(self.spark, f"{self.folder}/batch={batch}/_SUCCESS"):
+            return
         deltas.write.mode("overwrite").parquet(f"{self.folder}/batch={batch}")
 
     def totals(self) -> DataFrame:

@@ -178,7 +178,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher for toxic text) and ``toxic_passages`` (word spans with their scores).
 
     Whole texts are scanned. Null and empty texts have no passages and get the score of a text
-    without findings. Columns of those names are replaced.
+    without findings; equal texts get equal scores. Columns of those names are replaced.
     """
     kept = docs.drop("score", "toxic_passages", "_best", "_total")
     weights = [float(w) for w in model.weights]

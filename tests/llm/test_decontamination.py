@@ -1,7 +1,9 @@
 import random
 import re
 
-from revlens.llm.decontamination import build_index, find_contamination, find_near, passages
+from pyspark.sql import functions as F
+
+from revlens.llm.decontamination import find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -35,8 +37,9 @@ def test_matches_equal_a_search_of_every_position(spark):
     for i in range(6, 70):
         parts = [make(draw.randrange(40))] + [draw.choice(items)[1] or "" for _ in range(draw.randrange(3))]
         docs.append((i, "\n".join(parts).replace(" ", draw.choice([" ", "  ", ", "]))))
-    table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, n_hit string")
+    table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, _key string").withColumn("n_hit", F.lit(7))
     found = find_contamination(table, spark.createDataFrame(items, "item_id long, text string"), length=6)
+    assert "_key" in found.columns
     got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found.collect()}
     assert got == slow(docs, items, 6)
 
@@ -50,8 +53,19 @@ def test_empty_tables_and_rows_without_id(spark):
 
 
 def test_words_near_each_other_in_any_order(spark):
-    docs = spark.createDataFrame([(1, "red x x green"), (2, "green red"), (3, "red x x x green")], "doc_id long, text string")
-    items = spark.createDataFrame([(1, "green red")], "item_id long, text string")
-    phrases = passages(items, 10).selectExpr("xxhash64(phrase) as phrase_id", "phrase")
-    index = build_index(docs, phrases.selectExpr("explode(phrase) as term"))
-    assert {r.doc for r in find_near(index, phrases, within=3).collect()} == {1, 2}
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices("abcdefghijklm", k=draw.randrange(60))) for _ in range(80)] + ["a b " * 500, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "a m l"), (2, "b b c"), (3, "k j i h"), (4, "c d zz"), (5, "e")]
+    found = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), within=4).collect()
+    for r in found:
+        words = split(texts[r.doc_id])
+        counts = {w: sum(split(t).count(w) for t in texts) for _, p in items for w in split(p)}
+        near = set()
+        for item, phrase in items:
+            wanted = split(phrase)
+            rare = min(range(len(wanted)), key=lambda k: (counts[wanted[k]], k))
+            for at, word in enumerate(words):
+                if word == wanted[rare] and set(wanted) <= set(words[max(0, at - 4) : at + 5]):
+                    near.add(str(item))
+        assert r.near_item_ids == sorted(near), texts[r.doc_id]

@@ -43,3 +43,19 @@ def test_empty_table_equal_rows_and_missing_ids(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
     got = sorted((r.doc_id or 0, r.n_removed) for r in drop_repeated_passages(docs).collect())
     assert got == [(0, 0), (2, 0), (2, 0), (3, 30)]
+
+
+def test_windows_that_share_a_triple_are_dealt_again(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 4000)
+    draw = random.Random(9)
+    # Every window has the same few words between others, so most windows choose one bucket.
+    rows = [(i, " ".join(f"a b c w{draw.randrange(10**6)}" for _ in range(60))) for i in range(60)]
+    rows += [(100 + i, rows[i][1]) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    large = substring_dedup.large_buckets(docs, 5, 3)
+    runs = docs.mapInArrow(substring_dedup._deal(5, 3, large), substring_dedup._RUNS)
+    held = [r.n for r in runs.groupBy("bucket").agg({"hashes": "count"}).withColumnRenamed("count(hashes)", "n").collect()]
+    sizes = [r[1] for r in runs.selectExpr("bucket", "length(hashes) / 8 AS n").groupBy("bucket").sum("n").collect()]
+    assert large and len(held) > 3 and max(sizes) <= 2 * 4000 // 2
+    got = {r.doc_id: (r.text, r.n_words, r.n_removed) for r in drop_repeated_passages(docs, 5).collect()}
+    assert got == slow(rows, 5)
