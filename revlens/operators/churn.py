@@ -233,3 +233,23 @@ def kpi_summary(account_features: DataFrame, support_tickets: DataFrame) -> Data
         "Logo churn %", "Avg CSAT", "Avg resolution hrs", "Tickets",
     ]
     return a.crossJoin(t).unpivot([], names, "kpi", "value")
+
+
+def churn_feedback_phrases(churn_events: DataFrame) -> DataFrame:
+    """Two-word phrases in churn feedback, and how much more often they go with each reason than with all.
+
+    Words are runs of letters, marks and digits, lower-cased; a phrase counts once for each churn event.
+    """
+    told = churn_events.where("feedback_text IS NOT NULL")
+    words = F.transform(F.regexp_extract_all("feedback_text", F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0)), F.lower)
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.concat(a, F.lit(" "), b))
+    # The last word has no neighbour, so its phrase is NULL.
+    phrases = told.select("reason_code", F.explode(F.array_distinct(F.array_compact(pairs))).alias("phrase"))
+    events = phrases.groupBy("phrase", "reason_code").agg(F.count("*").alias("events"))
+    everywhere = events.groupBy("phrase").agg(F.sum("events").alias("with_phrase"))
+    of_reason = told.groupBy("reason_code").agg(F.count("*").alias("of_reason"))
+    share = 100 * F.col("events") / F.col("of_reason")
+    overall = 100 * F.col("with_phrase") / told.agg(F.count("*")).scalar()
+    return events.join(everywhere, "phrase").join(of_reason, "reason_code").select(
+        "phrase", "reason_code", "events", share.alias("share_pct"), (share / overall).alias("lift")
+    )

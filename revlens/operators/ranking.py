@@ -96,3 +96,18 @@ def ntile_counts(df: DataFrame, order_cols: list, n: int, tile_col: str = "tile"
         r + F.floor(F.try_divide(idx - big - 1, q)) + 1
     )
     return indexed.withColumn(tile_col, tile.cast("int")).drop("_idx")
+
+
+def medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The exact ``median`` of non-NULL values for each combination of ``keys``.
+
+    Equal values are counted first and found by their place in the global order, so no task holds
+    all values of one group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = prefix_before(counts, [*keys, value], "_n", "_before")
+    groups = placed.groupBy(*keys).agg(F.sum("_n").alias("_all"), F.min("_before").alias("_start"))
+    first = F.col("_before") - F.col("_start")
+    at = lambda place: F.max(F.when((first <= place) & (place < first + F.col("_n")), F.col(value)))
+    middle = at(F.floor((F.col("_all") - 1) / 2)) + at(F.floor(F.col("_all") / 2))
+    return placed.join(groups, keys).groupBy(*keys).agg((middle.cast("double") / 2).alias("median"))

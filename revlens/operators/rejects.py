@@ -1,9 +1,10 @@
-"""The rows that cleaning removes, each with the rule that removed it."""
+"""What cleaning takes away: whole rows, each with the rule that removed it, and single values."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.text import clean_cell_sql, quote
 from ..schemas import TableSpec
@@ -57,3 +58,21 @@ def rejected_rows(raw: DataFrame, spec: TableSpec, parent: DataFrame | None = No
         "line_no", "issue", F.when(repeats, F.col("first_of_key")).alias("first_line_no")
     )
     return raw.select(*[quote(c) for c in spec.columns], "line_no").join(removed, "line_no")
+
+
+def emptied_values(kept: DataFrame, cleaned: DataFrame, spec: TableSpec) -> DataFrame:
+    """Values of the export that are NULL in the cleaned table: unreadable, or removed by a repair.
+
+    ``kept`` has the trimmed text of one row per key, ``cleaned`` the cleaned table. Each different
+    text of a column is one row, with its number of ``cells`` and the first line that has it. Text
+    columns keep what they hold, so only the others are read.
+    """
+    columns = [f.name for f in spec.typed_schema.fields if not isinstance(f.dataType, StringType)]
+    text = kept.select(spec.key, "line_no", *[F.col(c).alias(f"raw_{c}") for c in columns])
+    both = text.join(cleaned.select(spec.key, *columns), spec.key)
+    cells = [
+        F.when(F.col(c).isNull() & F.col(f"raw_{c}").isNotNull(), F.struct(F.lit(c).alias("column_name"), F.col(f"raw_{c}").alias("raw_value")))
+        for c in columns
+    ]
+    emptied = both.select("line_no", F.inline(F.array_compact(F.array(*cells))))
+    return emptied.groupBy("column_name", "raw_value").agg(F.count("*").alias("cells"), F.min("line_no").alias("first_line_no"))

@@ -8,11 +8,14 @@ and can be overridden by keyword.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import accounts as acc_ops
-from ..operators import churn, movement, product, quality, retention, revenue, support
-from ..operators.cleaning import drop_orphans, typed_only
+from ..operators import churn, journey, movement, product, quality, rejects, retention, revenue, support
+from ..operators.cleaning import dedup_export, drop_orphans, typed_only
 from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, SUBSCRIPTIONS, SUPPORT_TICKETS
 from .tables import DomainTables
 
@@ -471,3 +474,32 @@ def survival_by_plan(spark: SparkSession, source_dir: str, as_of=None) -> DataFr
 def active_account_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily, weekly and monthly active accounts and their ratio."""
     return product.active_account_trend(DomainTables.open(spark, source_dir).product_events)
+
+
+# ---------------------------------------------------------------- customers coming and leaving
+
+
+def onboarding_funnel(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """How many new accounts take the first product steps in order, and how fast, per signup month."""
+    return journey.onboarding_funnel(DomainTables.open(spark, source_dir).product_events, days)
+
+
+def signals_before_churn(spark: SparkSession, source_dir: str, months: int = 6) -> DataFrame:
+    """Usage, errors and tickets in the months before customers leave, against comparable customers who stayed."""
+    t = DomainTables.open(spark, source_dir).materialize("accounts", "subscriptions")
+    return journey.signals_before_churn(t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events, months)
+
+
+def churn_feedback_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phrases of churn feedback and the reasons they go with."""
+    return churn.churn_feedback_phrases(DomainTables.open(spark, source_dir).churn_events)
+
+
+def emptied_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of the raw exports that cleaning turns into nothing, so that the source can be corrected."""
+    t = DomainTables(spark, source_dir).materialize("accounts", "subscriptions")
+    tables = [
+        rejects.emptied_values(dedup_export(t.raw[s.name], s), getattr(t, s.name), s).select(F.lit(s.name).alias("table_name"), "*")
+        for s in EXPORT_SPECS
+    ]
+    return reduce(DataFrame.union, tables)
