@@ -253,3 +253,13 @@ def churn_feedback_phrases(churn_events: DataFrame) -> DataFrame:
     return events.join(everywhere, "phrase").join(of_reason, "reason_code").select(
         "phrase", "reason_code", "events", share.alias("share_pct"), (share / overall).alias("lift")
     )
+
+
+def erasure_due(accounts: DataFrame, churn_events: DataFrame, as_of: Column, months: int = 24) -> DataFrame:
+    """``account_id`` of former customers whose last churn is at least ``months`` months before ``as_of``.
+
+    Accounts without a date of churn are never due.
+    """
+    last = churn_events.groupBy("account_id").agg(F.max("churn_date").alias("last_churn"))
+    gone = accounts.where("churn_flag = 1").select("account_id").join(last, "account_id")
+    return gone.where(F.col("last_churn") <= F.add_months(as_of, -months)).select("account_id")

@@ -167,6 +167,26 @@ def publish_tables(spark: SparkSession, source_dir: str, database: str = "revlen
     return sinks.publish_tables(spark, _six_tables(DomainTables.open(spark, source_dir)), database)
 
 
+def customer_data_erasure(
+    spark: SparkSession, source_dir: str, as_of=None, months: int = 24, database: str | None = None
+) -> DataFrame:
+    """Publish the six tables without former customers whose retention period is over.
+
+    Their ids are added to the database's record of erasures, so later loads leave them out as well.
+    Returns the rows removed from and kept of each table. Folders of versions published earlier still
+    hold the erased rows: delete them once no query reads them. The default database is one of its
+    own for each source folder.
+    """
+    database = database or f"revlens_erasure_{hashlib.sha256(source_dir.encode()).hexdigest()[:12]}"
+    t = DomainTables.open(spark, source_dir).materialize(*(s.name for s in EXPORT_SPECS))
+    today = acc_ops.as_of_column(as_of, t.accounts, t.subscriptions)
+    sinks.record_erasures(spark, churn.erasure_due(t.accounts, t.churn_events, today, months), database)
+    tables = _six_tables(t)
+    kept = {r.table_name: r.rows_written for r in sinks.publish_tables(spark, tables, database).collect()}
+    rows = [(name, df.count() - kept[name], kept[name]) for name, df in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_kept bigint")
+
+
 def load_relational_database(
     spark: SparkSession, source_dir: str, url: str = "jdbc:derby:memory:revlens;create=true", properties=None
 ) -> DataFrame:
