@@ -86,3 +86,19 @@ def test_forecast_learns_from_the_past_only(spark, data_root, scratch_dir):
 def test_one_outcome_gives_no_forecast(spark, scratch_dir):
     folder = write_case(spark, f"{scratch_dir}/raw")
     assert forecast.churn_forecast_run(spark, folder, f"{scratch_dir}/out").count() == 0
+
+
+def test_training_rows_are_dealt_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "TASK_ROWS", 100)
+    known = spark.range(2000).select(F.col("id").cast("string").alias("account_id"), F.lit("2024-01-01").cast("date").alias("snapshot_month"))
+    dealt = forecast._for_training(known.coalesce(1))
+    assert dealt.count() == 2000 and dealt.rdd.getNumPartitions() == 20
+
+
+def test_categories_are_one_number_each_for_the_model(spark):
+    columns = ", ".join([*(f"{c} string" for c in forecast.CATEGORIES), "label double", *(f"{c} double" for c in forecast.NUMBERS)])
+    rows = [(f"{i % 9}", "a", None, f"land {i}", float(i % 9 == 0), *[float(i)] * len(forecast.NUMBERS)) for i in range(90)]
+    known = spark.createDataFrame(rows, columns)
+    model = forecast._pipeline(trees=1, depth=2).fit(known)
+    assert model.stages[-1].numFeatures == len(forecast.NUMBERS) + len(forecast.CATEGORIES)
+    assert model.transform(known.limit(1).withColumn("country", F.lit("elsewhere"))).count() == 1
