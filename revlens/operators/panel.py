@@ -54,18 +54,30 @@ def churn_training_panel(
     ]
     lives = accounts.select("account_id", "signup_date").join(first_churn(churn_events), "account_id", "left")
     lives = lives.withColumn("as_of", as_of).withColumn("last", F.trunc(F.least("as_of", "churn_date"), "month"))
-    lives = lives.withColumn("month", _next_month("signup_date")).where("month <= last")
-    rows = lives.withColumn("month", F.explode(F.sequence("month", "last", F.expr("INTERVAL 1 MONTH")))).drop("last")
+    rows = lives.withColumn("month", _next_month("signup_date")).where("month <= last")
     for step in steps:
         rows = rows.unionByName(step, allowMissingColumns=True)
     # At most one row per account and month, whatever the number of its facts.
-    rows = rows.groupBy("account_id", "month").agg(
-        *[F.max(c).alias(c) for c in ("signup_date", "churn_date", "as_of")], *[F.sum(c).alias(c) for c in FACTS]
-    )
-    so_far = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    life = ("signup_date", "churn_date", "as_of", "last")
+    rows = rows.groupBy("account_id", "month").agg(*[F.max(c).alias(c) for c in life], *[F.sum(c).alias(c) for c in FACTS])
+    account = Window.partitionBy("account_id")
+    by_month = account.orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select(
-        "account_id", "month", "signup_date", "churn_date", "as_of", *[zero(F.sum(c).over(so_far)).alias(c) for c in FACTS]
-    ).where("signup_date IS NOT NULL")
+        "account_id",
+        "month",
+        F.lead("month").over(by_month).alias("next"),
+        *[F.max(c).over(account).alias(c) for c in life],
+        *[zero(F.sum(c).over(so_far)).alias(c) for c in FACTS],
+    )
+    # Totals hold until the next step. Only now do they become a row for each month, which no task has to keep.
+    rows = rows.withColumns(
+        {
+            "month": F.greatest("month", _next_month("signup_date")),
+            "until": F.least(F.add_months("next", -1), "last"),
+        }
+    ).where("signup_date IS NOT NULL AND month <= until")
+    rows = rows.withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
     horizon = F.add_months("month", WINDOW_MONTHS)
     churned = F.when(horizon <= F.col("as_of"), F.coalesce(F.col("churn_date") < horizon, F.lit(False)).cast("int"))
     return rows.select(

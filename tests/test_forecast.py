@@ -102,3 +102,9 @@ def test_categories_are_one_number_each_for_the_model(spark):
     model = forecast._pipeline(trees=1, depth=2).fit(known)
     assert model.stages[-1].numFeatures == len(forecast.NUMBERS) + len(forecast.CATEGORIES)
     assert model.transform(known.limit(1).withColumn("country", F.lit("elsewhere"))).count() == 1
+
+
+def test_months_are_made_after_the_totals(spark, scratch_dir):
+    panel = forecast.churn_training_panel(spark, write_case(spark, scratch_dir))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("sequence(") < plan.index("Window ")
