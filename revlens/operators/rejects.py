@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from ..functions.text import clean_cell_sql, quote
 from ..schemas import TableSpec
 from .cleaning import parent_keys
-from .ranking import ensure_checkpoint_dir
+from .ranking import saved
 
 HEADER, EXACT, KEY, MISSING, ORPHAN = (
     "duplicate header rows removed",
@@ -24,40 +24,40 @@ def rejected_rows(raw: DataFrame, spec: TableSpec, parent: DataFrame | None = No
     """The raw rows that cleaning removes, cells unchanged, with ``issue`` and ``first_line_no``.
 
     ``issue`` is the first rule that applies, in cleaning order; ``first_line_no`` the line kept
-    instead of a repeated one, if that has a key. ``parent`` is the cleaned parent table. Rows are
-    compared by a digest of their cleaned cells. Groups of equal rows or keys are reduced to their
-    first line before rows meet it, so a group of any size is split over tasks.
+    instead of a repeated one, if that has a key. ``parent`` is the cleaned parent table.
+
+    First only keys and line numbers are compared. They leave the rows that share a key, lack one or
+    lack a parent; whole rows are compared, by a digest of their cleaned cells, among these alone.
+    Groups of equal rows or keys are reduced to their first line before rows meet it, so a group of
+    any size is split over tasks.
     """
-    ensure_checkpoint_dir(raw.sparkSession)
-    cells = ", ".join(f"{clean_cell_sql(c)} AS c{i}" for i, c in enumerate(spec.columns))
-    marks = raw.selectExpr(
-        "line_no",
-        f"{clean_cell_sql(spec.key)} AS key",
-        f"md5(to_json(struct({cells}))) AS digest",
-        f"{clean_cell_sql(fk) if fk else 'CAST(NULL AS STRING)'} AS parent",
-    ).checkpoint(eager=True)
-    first_equal = marks.groupBy("key", "digest").agg(F.min("line_no").alias("first_equal"))
-    first_of_key = first_equal.groupBy("key").agg(F.min("first_equal").alias("first_of_key"))
+    marks = raw.selectExpr("line_no", f"{clean_cell_sql(spec.key)} AS key", *([f"{clean_cell_sql(fk)} AS parent"] if fk else []))
+    lines = marks.groupBy("key").agg(F.min("line_no").alias("first_of_key"), F.count("*").alias("lines"))
     # New expressions, so that Spark shuffles the first lines for the join and can split large groups.
-    equal = first_equal.select(F.concat("digest", F.lit("")).alias("_digest"), "first_equal")
-    keyed = first_of_key.select(F.concat("key", F.lit("")).alias("_key"), "first_of_key")
-    judged = marks.join(equal, F.col("digest") == F.col("_digest")).join(keyed, F.col("key").eqNullSafe(F.col("_key")))
+    keyed = lines.select(F.concat("key", F.lit("")).alias("_key"), "first_of_key", "lines")
+    found = marks.join(keyed, F.col("key").eqNullSafe(F.col("_key")))
+    orphan = F.lit(False)
+    if parent is not None:
+        found = found.join(parent_keys(parent, parent_key, "_parent"), F.col("parent") == F.col("_parent"), "left")
+        orphan = F.col("_parent").isNull()
+    found = found.select("line_no", F.col("key").alias("_key"), "first_of_key", "lines", orphan.alias("_orphan"))
+    suspects = saved(found.where((F.col("lines") > 1) | F.col("_key").isNull() | (F.col("_key") == spec.key) | F.col("_orphan")))
+    cells = ", ".join(f"{clean_cell_sql(c)} AS c{i}" for i, c in enumerate(spec.columns))
+    rows = raw.select(*[quote(c) for c in spec.columns], "line_no").join(suspects, "line_no")
+    rows = saved(rows.withColumn("digest", F.expr(f"md5(to_json(struct({cells})))")))
+    equal = rows.groupBy("digest").agg(F.min("line_no").alias("first_equal"))
+    judged = rows.join(equal.select(F.concat("digest", F.lit("")).alias("_digest"), "first_equal"), F.col("digest") == F.col("_digest"))
     issue = (
-        F.when(F.col("key") == spec.key, HEADER)
+        F.when(F.col("_key") == spec.key, HEADER)
         .when(F.col("line_no") != F.col("first_equal"), EXACT)
         .when(F.col("line_no") != F.col("first_of_key"), KEY)
-        .when(F.col("key").isNull(), MISSING)
+        .when(F.col("_key").isNull(), MISSING)
+        .when(F.col("_orphan"), ORPHAN)
     )
-    repeats = F.col("issue").isin(EXACT, KEY) & F.col("key").isNotNull()
-    judged = judged.select("line_no", "key", "parent", "first_of_key", issue.alias("issue"))
-    if parent is not None:
-        known = parent_keys(parent, parent_key, "_parent")
-        judged = judged.join(known, F.col("parent") == F.col("_parent"), "left")
-        judged = judged.withColumn("issue", F.when(F.col("issue").isNull() & F.col("_parent").isNull(), ORPHAN).otherwise(F.col("issue")))
-    removed = judged.where("issue IS NOT NULL").select(
-        "line_no", "issue", F.when(repeats, F.col("first_of_key")).alias("first_line_no")
+    repeats = F.col("issue").isin(EXACT, KEY) & F.col("_key").isNotNull()
+    return judged.withColumn("issue", issue).where("issue IS NOT NULL").select(
+        *[quote(c) for c in spec.columns], "line_no", "issue", F.when(repeats, F.col("first_of_key")).alias("first_line_no")
     )
-    return raw.select(*[quote(c) for c in spec.columns], "line_no").join(removed, "line_no")
 
 
 def emptied_values(kept: DataFrame, cleaned: DataFrame, spec: TableSpec) -> DataFrame:

@@ -3,10 +3,11 @@ from collections import Counter
 
 import pytest
 
+from revlens.operators import rejects
 from revlens.plans import batch, jobs
-from revlens.schemas import EXPORT_SPECS
+from revlens.schemas import ACCOUNTS, EXPORT_SPECS
 
-from .fixtures import write_case
+from .fixtures import raw_frame, write_case
 
 
 def test_every_removed_row_has_its_reason(spark, scratch_dir):
@@ -52,3 +53,17 @@ def test_rejected_and_kept_rows_make_the_export(spark, data_root, scratch_dir, d
     issues = {r.issue for r in rows} | {"orphan removed"}
     log = {(r.table_name, r.issue): r["count"] for r in jobs.issue_log(spark, folder).collect() if r.issue in issues}
     assert Counter((r.table_name, r.issue) for r in rows) == log
+
+
+def test_only_suspect_rows_are_saved_to_find_rejected_ones(spark, monkeypatch):
+    kept = []
+
+    def saved(df, save=rejects.saved):
+        kept.append(save(df))
+        return kept[-1]
+
+    monkeypatch.setattr(rejects, "saved", saved)
+    rows = [{"account_id": f"A{i}"} for i in range(50)] + [{"account_id": "A7"}]
+    got = rejects.rejected_rows(raw_frame(spark, "accounts", rows), ACCOUNTS).select("line_no", "issue", "first_line_no").collect()
+    assert [tuple(r) for r in got] == [(52, "exact duplicate rows removed", 9)]
+    assert [df.count() for df in kept] == [2, 2]
