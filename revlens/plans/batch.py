@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc_ops
-from ..operators import churn, product, quality, rejects, retention, revenue
+from ..operators import churn, product, quality, rejects, retention, revenue, support
 from ..operators import events as event_ops
 from ..operators.cleaning import (
     CleanTables,
@@ -228,32 +228,33 @@ def register_bi_views(spark: SparkSession, source_dir: str, as_of=None, database
 def report_set(spark: SparkSession, source_dir: str, run: ChurnRun | None = None) -> dict[str, DataFrame]:
     """Every exported dataset by name; event reports only with events, model outputs only with a model.
 
-    The account features are built once and shared by the reports and the model.
+    Raw exports are cleaned once, and the account features are built once, for all reports and the model.
     """
-    t = DomainTables.open(spark, source_dir)
-    run = run or ChurnRun(t)
+    run = run or ChurnRun(DomainTables.open(spark, source_dir))
+    t = run.tables.materialize(*(s.name for s in EXPORT_SPECS))
     features = run.account_features
+    today = acc_ops.as_of_column(None, t.accounts, t.subscriptions)
     reports = {
         "kpi_summary": churn.kpi_summary(features, t.support_tickets),
         "churn_by_plan": churn.churn_by_plan(features),
         "churn_by_industry": churn.churn_by_industry(features),
         "churn_by_referral": churn.churn_by_referral(features),
-        "mrr_trend": jobs.mrr_trend(spark, source_dir),
-        "churn_reasons": jobs.churn_reasons(spark, source_dir),
-        "feature_summary": jobs.feature_summary(spark, source_dir),
-        "support_by_priority": jobs.support_by_priority(spark, source_dir),
-        "cohort_retention_days": retention.cohort_retention_days(
-            features, acc_ops.as_of_column(None, t.accounts, t.subscriptions)
-        ),
+        "mrr_trend": revenue.mrr_trend(t.subscriptions),
+        "churn_reasons": churn.churn_reasons(t.churn_events, None),
+        "feature_summary": product.feature_summary(t.feature_usage, t.subscriptions, None),
+        "support_by_priority": support.support_by_priority(t.support_tickets),
+        "cohort_retention_days": retention.cohort_retention_days(features, today),
     }
     if not t.product_events.isEmpty():
-        reports["event_reach"] = jobs.event_reach(spark, source_dir)
+        reports["event_reach"] = product.event_reach(t.product_events)
         reports["early_activation"] = product.early_activation(t.product_events, features)
     if run.model is not None:
         reports["risk_scores"] = run.risk_table.drop("risk_tier")
         reports["model_summary"] = run.summary()
         reports["risk_scores_all"] = run.risk_table
-    reports["account_360"] = jobs.account_360(spark, source_dir)
+    reports["account_360"] = acc_ops.account_360(
+        t.accounts, t.subscriptions, t.feature_usage, t.support_tickets, t.churn_events, today
+    )
     return reports
 
 
