@@ -31,6 +31,7 @@ from ..operators.cleaning import (
     type_support_tickets,
     typed_only,
 )
+from ..operators.ranking import saved
 from ..schemas import ACCOUNTS, CHURN_EVENTS, EXPORT_SPECS, FEATURE_USAGE, FOREIGN_KEYS, SPEC_BY_NAME, SUBSCRIPTIONS, SUPPORT_TICKETS
 from ..sources import sinks
 from ..streaming import events as streams
@@ -66,7 +67,7 @@ def ingest_clean_tables(
 
     Tables are written parents first and each child is cleaned against the parent as
     written, which cuts lineage between stages (a lost executor recomputes one stage,
-    not the whole chain). Returns ``table_name, rows_out`` read back from the output.
+    not the whole chain). Rows before repair are saved, as the issue log reads them as well. Returns ``table_name, rows_out`` read back from the output.
     """
     out = output_root(spark, "clean_tables", output_dir, source_dir)
     t = DomainTables(spark, source_dir, source_format)
@@ -81,13 +82,13 @@ def ingest_clean_tables(
         return write(name, typed_only(df, SPEC_BY_NAME[name]))
 
     acc = write_table("accounts", type_accounts(dedup_export(raw["accounts"], ACCOUNTS)))
-    sub_t = type_subscriptions(dedup_export(raw["subscriptions"], SUBSCRIPTIONS))
+    sub_t = saved(type_subscriptions(dedup_export(raw["subscriptions"], SUBSCRIPTIONS)))
     sub = write_table("subscriptions", drop_orphans(repair_subscriptions(sub_t), acc, "account_id", "account_id"))
-    fu_t = type_feature_usage(dedup_export(raw["feature_usage"], FEATURE_USAGE))
+    fu_t = saved(type_feature_usage(dedup_export(raw["feature_usage"], FEATURE_USAGE)))
     fu = write_table("feature_usage", drop_orphans(repair_feature_usage(fu_t), sub, "subscription_id", "subscription_id"))
-    st_t = type_support_tickets(dedup_export(raw["support_tickets"], SUPPORT_TICKETS))
+    st_t = saved(type_support_tickets(dedup_export(raw["support_tickets"], SUPPORT_TICKETS)))
     st = write_table("support_tickets", drop_orphans(repair_support_tickets(st_t), acc, "account_id", "account_id"))
-    ce_t = type_churn_events(dedup_export(raw["churn_events"], CHURN_EVENTS))
+    ce_t = saved(type_churn_events(dedup_export(raw["churn_events"], CHURN_EVENTS)))
     ce = write_table("churn_events", drop_orphans(ce_t, acc, "account_id", "account_id"))
     write(CHURN_LINES, ce_t.select("churn_event_id", "line_no"))
 

@@ -1,5 +1,6 @@
 """Work that a whole job does once, however many of its outputs need it."""
 
+from revlens.operators import quality
 from revlens.plans import batch
 from revlens.plans.churn_model import ChurnRun
 from revlens.plans.tables import DomainTables
@@ -18,3 +19,11 @@ def test_reports_clean_each_export_once(spark, scratch_dir):
     folder = write_case(spark, f"{scratch_dir}/raw")
     reports = batch.report_set(spark, folder, ChurnRun(DomainTables.open(spark, folder), max_iter=1))
     assert len(reports) == 15 and not [name for name, df in reports.items() if reads_raw(df, folder)]
+
+
+def test_the_issue_log_reads_what_the_ingest_job_typed(spark, scratch_dir, monkeypatch):
+    folder = write_case(spark, f"{scratch_dir}/raw")
+    given = []
+    monkeypatch.setattr(quality, "issue_log", lambda raw, clean, log=quality.issue_log: given.append(clean) or log(raw, clean))
+    batch.ingest_clean_tables(spark, folder, f"{scratch_dir}/out")
+    assert not [name for name in NAMES[1:] if reads_raw(getattr(given[0], f"{name}_typed"), folder)]
