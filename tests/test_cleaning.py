@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from revlens.functions.coerce import to_date_strict, to_flag, to_whole
 from revlens.functions.numeric import pct_half_up, ratio_half_up, whole_months
 from revlens.functions.text import clean_cell, title_case
+from revlens.operators.cleaning import dedup_export
 from revlens.plans import jobs
+from revlens.schemas import ACCOUNTS, EXPORT_SPECS
+from revlens.sources.raw import read_raw_export
 
 from .fixtures import write_case
 
@@ -24,6 +27,24 @@ def test_text_helpers(spark):
     assert one_col(spark, ["DevTools", "dev-tools b2b", "pro", None], title_case) == ["Devtools", "Dev-Tools B2B", "Pro", None]
 
 
+def test_white_space_is_that_of_unicode(spark):
+    chars = spark.range(0x10000).where(~F.col("id").between(0xD800, 0xDFFF))  # without surrogates
+    cells = chars.selectExpr("decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') AS u").selectExpr("concat(u, 'a', u, 'b', u, u) AS c")
+    assert cells.where(clean_cell("c") != F.expr(r"regexp_replace(c, r'(?U)^\s+|\s+$', '')")).count() == 0
+    assert cells.where(clean_cell("c") != F.col("c")).count() == 25
+
+
+def test_only_keys_are_cleaned_before_rows_are_shuffled(spark, scratch_dir):
+    rows = [{"account_id": " A1 ", "account_name": " First "}, {"account_id": "A1", "account_name": "Second"}]
+    raw = read_raw_export(spark, write_case(spark, f"{scratch_dir}/raw", {s.name: [] for s in EXPORT_SPECS} | {"accounts": rows}), "accounts")
+    kept = dedup_export(raw, ACCOUNTS)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning", 1)
+    assert "trim(account_name" in after and "trim(account_id" in before and "trim(account_name" not in before
+    assert "SortAggregate" not in plan  # it would sort whole rows for an aggregate of each column
+    assert [(r.account_id, r.account_name) for r in kept.collect()] == [("A1", "First")]
+
+
 def test_coercions(spark):
     assert one_col(spark, ["TRUE", "y", "1.0", "No", "t", "2", None], to_flag) == [1, 1, 1, 0, None, None, None]
     assert one_col(spark, ["3.0", "1e3", "abc", "1,000", "2.5", "nan"], to_whole) == [3, 1000, None, None, None, None]
